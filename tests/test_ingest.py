@@ -84,8 +84,8 @@ def test_profile_copy_choice(spark):
         ("profile", "https://example.test/sam-example/profil/spieler/7", 1, older),
         ("profile", "https://example.test/sam-example/profil/spieler/7", 9, PROFILE),
     ])
-    assert ingest.extract_profiles(docs).collect()[0].club == "North FC"
-    assert ingest.extract_profiles(docs, newest=False).collect()[0].club == "Old Club"
+    assert ingest.extract_profiles(docs).collect()[0].club == "Old Club"
+    assert ingest.extract_profiles(docs, newest=True).collect()[0].club == "North FC"
 
 
 def test_attribute_rows_and_wide_form(spark):

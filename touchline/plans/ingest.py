@@ -12,8 +12,14 @@ Every extractor follows the same plan:
    extracted rows, with a map-side-combined aggregate;
 4. type the values (dates, numbers, money) with native casts.
 
-Which copy of a player's page counts is a parameter: profiles default to
-the newest readable copy, valuations and season lines to the first one.
+Each kind has two halves: ``*_records`` selects the values of every
+readable document (one record per document, player and fetch order kept),
+and ``*_from`` chooses one record per player and types the table.  The
+one-shot jobs chain the two; the incremental ingest stores the records of
+each batch and applies the same choice to all of them, so both give the
+same tables.  Which copy of a player's page counts is a parameter; by
+default the first readable copy (lowest ``fetch_seq``), as the crawl
+fetches each player once and later copies are refetches.
 """
 
 from __future__ import annotations
@@ -177,11 +183,19 @@ def profile_record(body: Column, url: Column) -> list[Column]:
     ]
 
 
-def extract_profiles(landed: DataFrame, newest: bool = True) -> DataFrame:
-    """The typed profiles table: one row per player from one readable page."""
+def profile_records(landed: DataFrame) -> DataFrame:
+    """(fetch_seq, profile columns) of every readable profile page."""
     pages = readable_pages(landed, "profile")
-    rows = pages.select("fetch_seq", *profile_record(F.col("body"), F.col("url")))
-    return pick_page(rows, newest).select(*PROFILE_COLUMNS)
+    return pages.select("fetch_seq", *profile_record(F.col("body"), F.col("url")))
+
+
+def profiles_from(records: DataFrame, newest: bool = False) -> DataFrame:
+    return pick_page(records, newest).select(*PROFILE_COLUMNS)
+
+
+def extract_profiles(landed: DataFrame, newest: bool = False) -> DataFrame:
+    """The typed profiles table: one row per player from one readable page."""
+    return profiles_from(profile_records(landed), newest)
 
 
 def profile_attribute_rows(landed: DataFrame, newest: bool = False) -> DataFrame:
@@ -234,12 +248,20 @@ def money_currency(text: Column) -> Column:
     return F.when(~t.isin("-", ""), F.substring(t, 1, 1))
 
 
-def extract_valuations(landed: DataFrame, newest: bool = False) -> DataFrame:
-    """The typed valuation history: one row per item of each player's payload."""
-    payloads = readable_pages(landed, "market").select(
+def market_records(landed: DataFrame) -> DataFrame:
+    """(player_id, fetch_seq, doc) of every readable valuation payload."""
+    return readable_pages(landed, "market").select(
         player_id_in_url(F.col("url"), "graph").alias("player_id"), "fetch_seq",
         F.from_json("body", MARKET_JSON).alias("doc"))
-    chosen = pick_page(payloads, newest)
+
+
+def extract_valuations(landed: DataFrame, newest: bool = False) -> DataFrame:
+    """The typed valuation history: one row per item of each player's payload."""
+    return valuations_from(market_records(landed), newest)
+
+
+def valuations_from(records: DataFrame, newest: bool = False) -> DataFrame:
+    chosen = pick_page(records, newest)
     items = chosen.select("player_id", "doc", F.explode("doc.list").alias("item"))
     return items.select(
         null_if_blank(F.col("item.verein"), ("",)).alias("valuation_club"),
@@ -280,14 +302,21 @@ def header_positions(body: Column, headers=STAT_HEADERS) -> Column:
     return F.when(thead.isNotNull(), found)
 
 
-def stats_pages(landed: DataFrame, newest: bool = False) -> DataFrame:
-    """Chosen performance page per player with its header positions and rows."""
+def stats_records(landed: DataFrame) -> DataFrame:
+    """(player_id, fetch_seq, headers, rows) of every readable performance
+    page; ``rows`` holds each candidate data row's cells and minutes cell."""
     pages = readable_pages(landed, "stats")
-    extracted = pages.select(
+    rows = F.transform(F.slice(inner_all(F.col("body"), "tr"), 2, 1 << 30),
+                       lambda r: F.struct(inner_all(r, "td").alias("cells"),
+                                          inner_first(r, "td", "rechts").alias("minutes_cell")))
+    return pages.select(
         player_id_in_url(F.col("url"), "spieler").alias("player_id"), "fetch_seq",
-        header_positions(F.col("body")).alias("headers"),
-        F.slice(inner_all(F.col("body"), "tr"), 2, 1 << 30).alias("rows"))
-    return pick_page(extracted, newest)
+        header_positions(F.col("body")).alias("headers"), rows.alias("rows"))
+
+
+def stats_pages(landed: DataFrame, newest: bool = False) -> DataFrame:
+    """Chosen performance page per player with its header positions and rows."""
+    return pick_page(stats_records(landed), newest)
 
 
 def resolve_headers(landed: DataFrame) -> DataFrame:
@@ -309,19 +338,19 @@ def _minutes(cell_html: Column) -> Column:
 
 def extract_season_lines(landed: DataFrame, newest: bool = False) -> DataFrame:
     """The typed season-line table (one row per data row of each page)."""
-    pages = stats_pages(landed, newest)
+    return season_lines_from(stats_records(landed), newest)
+
+
+def season_lines_from(records: DataFrame, newest: bool = False) -> DataFrame:
+    pages = pick_page(records, newest)
     index = F.map_from_entries(F.col("headers"))
 
     def cell(cells: Column, header: str) -> Column:
         return tidy_text(text_of(F.get(cells, index[header])))
 
-    lines = (pages.select("player_id", "headers",
-                          F.transform("rows", lambda r: F.struct(
-                              inner_all(r, "td").alias("cells"),
-                              inner_first(r, "td", "rechts").alias("minutes_cell"))).alias("rows"))
-                  .select("player_id", "headers",
-                          F.filter("rows", lambda r: F.size(r["cells"]) >= MIN_LINE_CELLS)
-                           .alias("rows")))
+    lines = pages.select("player_id", "headers",
+                         F.filter("rows", lambda r: F.size(r["cells"]) >= MIN_LINE_CELLS)
+                          .alias("rows"))
     no_header = (lines.where(F.col("headers").isNull())
                       .select("player_id", F.lit(None).cast("struct<cells:array<string>,"
                                                             "minutes_cell:string>").alias("row")))
