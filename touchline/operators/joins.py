@@ -1,4 +1,5 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join and layout helpers: a size check before broadcasting, and spreading
+a thinly split input over the cluster."""
 
 from __future__ import annotations
 
@@ -21,3 +22,15 @@ def bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFra
     """Mark ``df`` for broadcast only if it is proven small; otherwise leave
     the choice (sort-merge or adaptive broadcast) to the planner."""
     return F.broadcast(df) if has_at_most(df, rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input arrives in fewer
+    partitions than there are cores (for example one large Parquet row
+    group), so heavy per-row work runs in parallel.  Inputs that are
+    already split at least that finely are left as they are, with no
+    shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from touchline.functions.markup import (attr_value, attr_values, inner_all, inner_first,
                                         strip_bom, text_of)
 from touchline.functions.text import null_if_blank, squeeze_text, tidy_text
+from touchline.operators.joins import spread
 from touchline.operators.keep import keep_first, keep_last
 from touchline.plans.documents import player_id_in_url, reject_reason
 from touchline.sources.tables import PROFILE_COLUMNS, Tables
@@ -59,7 +60,7 @@ def readable_pages(landed: DataFrame, kind: str) -> DataFrame:
     Copies of one fetch are not collapsed here: extraction is narrow, and
     the per-player choice afterwards treats copies as one.
     """
-    docs = landed.where(F.col("kind") == kind)
+    docs = spread(landed.where(F.col("kind") == kind))
     return (docs.where(reject_reason(F.col("kind"), F.col("body")).isNull())
                 .select("url", "fetch_seq", "run_date", strip_bom(F.col("body")).alias("body")))
 
@@ -114,10 +115,15 @@ def _label_items(body: Column) -> Column:
 
 
 def _last_per_label(items: Column) -> Column:
-    """Items whose label does not occur again later on the page."""
-    return F.filter(items, lambda x, i: ~F.exists(
-        F.slice(items, i + 2, F.greatest(F.size(items), F.lit(1))),
-        lambda y: y["label"] == x["label"]))
+    """One item per label, the last one on the page.
+
+    A fold that drops an earlier item of the same label as each item is
+    appended; it reads the item array once (a lambda that referred back to
+    the array would re-extract it for every element).
+    """
+    empty = F.array().cast("array<struct<label:string,value:string>>")
+    return F.aggregate(items, empty, lambda acc, x: F.array_append(
+        F.filter(acc, lambda y: y["label"] != x["label"]), x))
 
 
 def _item(items: Column, label: str) -> Column:
@@ -278,18 +284,23 @@ def valuations_from(records: DataFrame, newest: bool = False) -> DataFrame:
 
 # -- season lines ------------------------------------------------------------
 
-def header_positions(body: Column, headers=STAT_HEADERS) -> Column:
-    """Map of header to column position in the page's first ``thead``.
-
-    A cell matches by its trimmed text, else by its first span's title;
-    when several cells match, the highest position wins.  Null when the
-    page has no ``thead``.
-    """
+def header_cells(body: Column) -> Column:
+    """(text, title) of each ``th`` of the page's first ``thead``; null when
+    the page has none."""
     thead = inner_first(body, "thead")
     cells = F.transform(inner_all(thead, "th"), lambda th: F.struct(
         tidy_text(text_of(th)).alias("text"),
         attr_value(th, "span", "title").alias("title")))
+    return F.when(thead.isNotNull(), cells)
+
 
+def header_positions(cells: Column, headers=STAT_HEADERS) -> Column:
+    """(header, col_index) of each known header found among ``cells``.
+
+    A cell matches by its trimmed text, else by its first span's title;
+    when several cells match, the highest position wins.  Null when there
+    is no ``thead``.
+    """
     def position(h: str) -> Column:
         hits = F.filter(F.transform(cells, lambda c, i: F.when(
             F.coalesce(c["text"] == h, F.lit(False)) | F.coalesce(c["title"] == h, F.lit(False)),
@@ -298,20 +309,25 @@ def header_positions(body: Column, headers=STAT_HEADERS) -> Column:
 
     entries = F.array(*[F.struct(F.lit(h).alias("header"), position(h).alias("col_index"))
                         for h in headers])
-    found = F.filter(entries, lambda e: e["col_index"].isNotNull())
-    return F.when(thead.isNotNull(), found)
+    return F.when(cells.isNotNull(), F.filter(entries, lambda e: e["col_index"].isNotNull()))
 
 
 def stats_records(landed: DataFrame) -> DataFrame:
     """(player_id, fetch_seq, headers, rows) of every readable performance
-    page; ``rows`` holds each candidate data row's cells and minutes cell."""
-    pages = readable_pages(landed, "stats")
-    rows = F.transform(F.slice(inner_all(F.col("body"), "tr"), 2, 1 << 30),
-                       lambda r: F.struct(inner_all(r, "td").alias("cells"),
-                                          inner_first(r, "td", "rechts").alias("minutes_cell")))
-    return pages.select(
+    page; ``rows`` holds each candidate data row's cells and minutes cell.
+
+    Page-level selections come first, in their own projection, so the
+    per-header and per-row steps read them as columns instead of repeating
+    the page scans.
+    """
+    pages = readable_pages(landed, "stats").select(
         player_id_in_url(F.col("url"), "spieler").alias("player_id"), "fetch_seq",
-        header_positions(F.col("body")).alias("headers"), rows.alias("rows"))
+        header_cells(F.col("body")).alias("cells"),
+        F.slice(inner_all(F.col("body"), "tr"), 2, 1 << 30).alias("trs"))
+    rows = F.transform("trs", lambda r: F.struct(
+        inner_all(r, "td").alias("cells"), inner_first(r, "td", "rechts").alias("minutes_cell")))
+    return pages.select("player_id", "fetch_seq",
+                        header_positions(F.col("cells")).alias("headers"), rows.alias("rows"))
 
 
 def stats_pages(landed: DataFrame, newest: bool = False) -> DataFrame:
@@ -410,8 +426,10 @@ def live_snapshots(landed: DataFrame) -> DataFrame:
     Headings and score tables are read in page order in one pass; each
     heading takes the first score table after it.
     """
-    pages = readable_pages(landed, "live")
-    blocks = F.regexp_extract_all(F.col("body"), F.lit(_BLOCKS), 1)
+    pages = readable_pages(landed, "live").select(
+        "url", "fetch_seq", F.regexp_extract_all(F.col("body"), F.lit(_BLOCKS), 1).alias("blocks"))
+    blocks = F.col("blocks")
+
     def heading(b: Column, i: Column) -> Column:
         h2 = inner_first(b, "h2")
         table = F.get(F.filter(F.slice(blocks, i + 2, F.greatest(F.size(blocks), F.lit(1))),
