@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from support import data_root
 from touchline.functions.urls import resolve_url
 from touchline.plans import crawl, ingest
+from touchline.sources.tables import Tables
 
 LANDED = "kind string, url string, run_date date, fetch_seq long, body string, fetched_at timestamp"
 DAY = dt.date(2024, 3, 1)
@@ -313,3 +314,14 @@ def test_extractors_run_on_stored_documents(spark, scale):
                .where("count > 1").count() == 0
     assert ingest.ingest_market_values(spark, root).where(
         F.col("market_value_amount") < 0).count() == 0
+
+
+def test_one_shot_ingest_writes_every_table(spark, scratch_dir):
+    landed = Tables(spark, data_root("odd")).landed
+    ingest.write_ingest(landed, scratch_dir)
+    names = {"profiles", "market_value_history", "players_stats", "season_totals",
+             "season_pivot", "competitions", "matches", "rejects"}
+    for name in names:
+        assert spark.read.parquet(f"{scratch_dir}/{name}.parquet").count() >= 0
+    stored = spark.read.parquet(f"{scratch_dir}/profiles.parquet")
+    assert stored.count() == ingest.extract_profiles(landed).count()

@@ -32,7 +32,8 @@ from touchline.functions.markup import (attr_value, attr_values, inner_all, inne
 from touchline.functions.text import null_if_blank, squeeze_text, tidy_text
 from touchline.operators.joins import spread
 from touchline.operators.keep import keep_first, keep_last
-from touchline.plans.documents import player_id_in_url, reject_reason
+from touchline.plans.documents import find_rejects, player_id_in_url, reject_reason
+from touchline.plans.seasons import pivot_season_totals, total_seasons
 from touchline.sources.tables import PROFILE_COLUMNS, Tables
 
 # Profile labels that have their own typed column and stay out of the
@@ -474,6 +475,30 @@ def matches_of(live_rows: DataFrame) -> DataFrame:
         "away_team", "score", "home_icon_url", "away_icon_url")
 
 
+# -- the one-shot ingest job -------------------------------------------------
+
+def ingest_tables(landed: DataFrame) -> dict[str, DataFrame]:
+    """Every table the ingest produces from stored documents, by name."""
+    lines = extract_season_lines(landed)
+    live = extract_live(landed)
+    return {
+        "profiles": extract_profiles(landed),
+        "market_value_history": extract_valuations(landed),
+        "players_stats": lines,
+        "season_totals": total_seasons(lines),
+        "season_pivot": pivot_season_totals(lines),
+        "competitions": competitions_of(live),
+        "matches": matches_of(live),
+        "rejects": find_rejects(landed),
+    }
+
+
+def write_ingest(landed: DataFrame, out_root: str) -> None:
+    """Replace each ingest table under ``out_root/{name}.parquet``."""
+    for name, df in ingest_tables(landed).items():
+        df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}.parquet")
+
+
 # -- registered questions ----------------------------------------------------
 
 def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:
