@@ -11,6 +11,7 @@ CASES = [
     (seasons, "career_season_count"),
     (seasons, "top_scorers_by_season"),
     (seasons, "player_career_totals"),
+    (seasons, "player_form_trend"),
     (profiles, "dedup_profiles"),
     (profiles, "clean_profiles"),
     (features, "build_features"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.sources.tables import STAT_MEASURES, Tables
@@ -92,6 +92,41 @@ def total_careers(stats: DataFrame) -> DataFrame:
                       *[_summed(m) for m in STAT_MEASURES]))
 
 
+def season_start_year(season: Column) -> Column:
+    """First calendar year of a season text: ``23/24`` is 2023, ``98/99`` is
+    1998, ``2024`` is 2024; anything else is null."""
+    short = F.regexp_extract(season, r"^([0-9]{2})/[0-9]{2}$", 1)
+    full = F.regexp_extract(season, r"^([0-9]{4})$", 1)
+    yy = short.try_cast("int")
+    return (F.when(full != "", full.try_cast("int"))
+             .when(short != "", F.when(yy < 50, yy + 2000).otherwise(yy + 1900)))
+
+
+def form_trend(stats: DataFrame) -> DataFrame:
+    """Season-on-season form per player: goals and minutes per appearance in
+    each season and their change from the player's previous season.
+
+    Seasons are first totalled (combined map-side), so the window per player
+    orders one row per season, a few dozen at most.
+    """
+    totals = total_seasons(stats).withColumn("start_year", season_start_year(F.col("season")))
+    def per_app(m: str) -> Column:
+        return F.when(F.col("appearances") > 0, F.col(m) / F.col("appearances"))
+
+    rates = totals.where(F.col("start_year").isNotNull()).select(
+        "player_id", "season", "start_year", "appearances",
+        per_app("goals").alias("goals_per_appearance"),
+        per_app("minutes").alias("minutes_per_appearance"))
+    order = Window.partitionBy("player_id").orderBy("start_year", "season")
+    return rates.select(
+        "player_id", "season", "appearances", "goals_per_appearance", "minutes_per_appearance",
+        F.lag("season").over(order).alias("previous_season"),
+        (F.col("goals_per_appearance") - F.lag("goals_per_appearance").over(order))
+        .alias("goals_per_appearance_change"),
+        (F.col("minutes_per_appearance") - F.lag("minutes_per_appearance").over(order))
+        .alias("minutes_per_appearance_change"))
+
+
 def season_totals(spark: SparkSession, root: str) -> DataFrame:
     return total_seasons(Tables(spark, root).players_stats)
 
@@ -111,3 +146,7 @@ def top_scorers_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
     return total_careers(Tables(spark, root).players_stats)
+
+
+def player_form_trend(spark: SparkSession, root: str) -> DataFrame:
+    return form_trend(Tables(spark, root).players_stats)
