@@ -84,6 +84,23 @@ def attr_values(html: Column, tag: str, attr: str) -> Column:
     return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
+def itemprop_inner(html: Column, tag: str, prop: str) -> Column:
+    """Inner HTML of the first ``tag`` whose ``itemprop`` is ``prop``, or null."""
+    pattern = rf"""(?si)<{tag}\b[^>]*\bitemprop\s*=\s*["']{prop}["'][^>]*>(.*?)</{tag}\s*>"""
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0)
+
+
+def meta_content(html: Column, prop: str) -> Column:
+    """``content`` of the first ``meta`` whose ``property`` is ``prop`` (either
+    attribute order), or null."""
+    value = r"""["']([^"']*)["']"""
+    named = rf"""\bproperty\s*=\s*["']{re.escape(prop)}["']"""
+    first = rf"(?si)<meta\b[^>]*{named}[^>]*\bcontent\s*=\s*{value}"
+    second = rf"(?si)<meta\b[^>]*\bcontent\s*=\s*{value}[^>]*{named}"
+    return F.coalesce(F.get(F.regexp_extract_all(html, F.lit(first), 1), 0),
+                      F.get(F.regexp_extract_all(html, F.lit(second), 1), 0))
+
+
 def unescape(text: Column) -> Column:
     """Decode the character references that crawled pages use."""
     out = text

@@ -27,8 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.markup import (attr_value, attr_values, inner_all, inner_first,
-                                        strip_bom, text_of)
+from touchline.functions.markup import (attr_value, inner_all, inner_first, itemprop_inner,
+                                        meta_content, open_tag, strip_bom, text_of)
 from touchline.functions.text import null_if_blank, squeeze_text, tidy_text
 from touchline.operators.joins import spread
 from touchline.operators.keep import keep_first, keep_last
@@ -149,23 +149,13 @@ def profile_record(body: Column, url: Column) -> list[Column]:
         F.regexp_replace(headline, r"^#\S*", ""))).otherwise(headline))
 
     items = _label_items(body)
-    birth_html = F.get(F.regexp_extract_all(
-        body, F.lit(r"""(?si)<span\b[^>]*\bitemprop\s*=\s*["']birthDate["'][^>]*>(.*?)</span\s*>"""),
-        1), 0)
-    height_html = F.get(F.regexp_extract_all(
-        body, F.lit(r"""(?si)<span\b[^>]*\bitemprop\s*=\s*["']height["'][^>]*>(.*?)</span\s*>"""),
-        1), 0)
+    birth_html = itemprop_inner(body, "span", "birthDate")
+    height_html = itemprop_inner(body, "span", "height")
     caps_goals = F.split(_item(items, "Caps/Goals")["value"], "/")
     death = F.regexp_extract(_item(items, "Date of death")["value"],
                              r"([0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4})", 1)
     labels = inner_all(body, "span", "data-header__label", nested_once=True)
-    og_image = F.coalesce(
-        F.get(F.regexp_extract_all(body, F.lit(
-            r"""(?si)<meta\b[^>]*\bproperty\s*=\s*["']og:image["'][^>]*\bcontent\s*=\s*["']([^"']*)["']"""),
-            1), 0),
-        F.get(F.regexp_extract_all(body, F.lit(
-            r"""(?si)<meta\b[^>]*\bcontent\s*=\s*["']([^"']*)["'][^>]*\bproperty\s*=\s*["']og:image["']"""),
-            1), 0))
+    og_image = meta_content(body, "og:image")
     attributes = F.map_from_entries(F.transform(
         F.filter(_last_per_label(items), lambda x: ~x["label"].isin(*TYPED_LABELS)),
         lambda x: F.struct(x["label"], x["value"])))
@@ -399,8 +389,9 @@ def season_lines_from(records: DataFrame, newest: bool = False) -> DataFrame:
 
 # -- live scores -------------------------------------------------------------
 
-_BLOCKS = (r"""(?si)(<div\b[^>]*?\bclass\s*=\s*["](?:[^"]*\s)?kategorie(?:\s[^"]*)?["][^>]*>.*?</div\s*>"""
-           r"""|<table\b[^>]*?\bclass\s*=\s*["](?:[^"]*\s)?livescore(?:\s[^"]*)?["][^>]*>.*?</table\s*>)""")
+# Competition headings and score tables, matched in one pass in page order.
+_BLOCKS = (rf"(?si)({open_tag('div', 'kategorie')}.*?</div\s*>"
+           rf"|{open_tag('table', 'livescore')}.*?</table\s*>)")
 
 
 def _match_row(tr: Column) -> Column:
