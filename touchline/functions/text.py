@@ -19,6 +19,11 @@ def tidy_text(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, _LINE_BREAK, " "), _EDGES, "")
 
 
+def trim_edges(c: Column) -> Column:
+    """White space (any Unicode space or line break) cut at both ends only."""
+    return F.regexp_replace(c, _EDGES, "")
+
+
 def squeeze_text(c: Column) -> Column:
     """Trim at both ends and collapse every inner run of white space."""
     return F.regexp_replace(

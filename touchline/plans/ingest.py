@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.markup import (attr_value, inner_all, inner_first, itemprop_inner,
                                         meta_content, open_tag, strip_bom, text_of)
-from touchline.functions.text import null_if_blank, squeeze_text, tidy_text
+from touchline.functions.text import null_if_blank, squeeze_text, trim_edges
 from touchline.operators.joins import spread
 from touchline.operators.keep import keep_first, keep_last
 from touchline.plans.documents import find_rejects, player_id_in_url, reject_reason
@@ -261,7 +261,7 @@ def valuations_from(records: DataFrame, newest: bool = False) -> DataFrame:
     chosen = pick_page(records, newest)
     items = chosen.select("player_id", "doc", F.explode("doc.list").alias("item"))
     return items.select(
-        null_if_blank(F.col("item.verein"), ("",)).alias("valuation_club"),
+        F.col("item.verein").alias("valuation_club"),
         whole_int(F.col("item.age")).alias("valuation_age"),
         "player_id",
         money_amount(F.col("item.mw")).alias("market_value_amount"),
@@ -280,7 +280,7 @@ def header_cells(body: Column) -> Column:
     the page has none."""
     thead = inner_first(body, "thead")
     cells = F.transform(inner_all(thead, "th"), lambda th: F.struct(
-        tidy_text(text_of(th)).alias("text"),
+        trim_edges(text_of(th)).alias("text"),
         attr_value(th, "span", "title").alias("title")))
     return F.when(thead.isNotNull(), cells)
 
@@ -353,7 +353,7 @@ def season_lines_from(records: DataFrame, newest: bool = False) -> DataFrame:
     index = F.map_from_entries(F.col("headers"))
 
     def cell(cells: Column, header: str) -> Column:
-        return tidy_text(text_of(F.get(cells, index[header])))
+        return trim_edges(text_of(F.get(cells, index[header])))
 
     lines = pages.select("player_id", "headers",
                          F.filter("rows", lambda r: F.size(r["cells"]) >= MIN_LINE_CELLS)
@@ -401,9 +401,9 @@ def _match_row(tr: Column) -> Column:
     result = inner_first(inner_first(inner_first(tr, "td", "ergebnis"), "a"), "span")
     return F.struct(
         F.coalesce(text_of(zeit), F.lit("")).alias("round"),
-        tidy_text(text_of(inner_first(home, "a"))).alias("home_team"),
-        tidy_text(text_of(inner_first(away, "a"))).alias("away_team"),
-        F.coalesce(tidy_text(text_of(result)), F.lit("N/A")).alias("score"),
+        trim_edges(text_of(inner_first(home, "a"))).alias("home_team"),
+        trim_edges(text_of(inner_first(away, "a"))).alias("away_team"),
+        F.coalesce(trim_edges(text_of(result)), F.lit("N/A")).alias("score"),
         attr_value(home, "img", "data-src").alias("home_icon_url"),
         attr_value(away, "img", "data-src").alias("away_icon_url"))
 
@@ -427,7 +427,7 @@ def live_snapshots(landed: DataFrame) -> DataFrame:
         table = F.get(F.filter(F.slice(blocks, i + 2, F.greatest(F.size(blocks), F.lit(1))),
                                _is_table), 0)
         return F.struct(
-            tidy_text(text_of(inner_first(h2, "a"))).alias("competition"),
+            text_of(inner_first(h2, "a")).alias("competition"),
             attr_value(h2, "img", "data-src").alias("icon_url"),
             F.transform(inner_all(table, "tr", "begegnungZeile"), _match_row).alias("matches"),
             _is_table(b).alias("is_table"))
