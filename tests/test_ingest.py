@@ -10,7 +10,7 @@ from urllib.parse import urljoin
 import pytest
 from pyspark.sql import functions as F
 
-from support import data_root
+from support import assert_same_rows, data_root, duck_query, reference_sql
 from touchline.functions.urls import resolve_url
 from touchline.plans import crawl, ingest
 from touchline.sources.tables import Tables
@@ -325,3 +325,12 @@ def test_one_shot_ingest_writes_every_table(spark, scratch_dir):
         assert spark.read.parquet(f"{scratch_dir}/{name}.parquet").count() >= 0
     stored = spark.read.parquet(f"{scratch_dir}/profiles.parquet")
     assert stored.count() == ingest.extract_profiles(landed).count()
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", ["ingest_market_values", "resolve_stat_headers",
+                                  "ingest_season_stats"])
+def test_extraction_matches_reference_sql(spark, name, scale):
+    root = data_root(scale)
+    got = getattr(ingest, name)(spark, root)
+    assert_same_rows(got, duck_query(root, reference_sql(name)))
