@@ -330,7 +330,7 @@ def test_one_shot_ingest_writes_every_table(spark, scratch_dir):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", ["ingest_market_values", "resolve_stat_headers",
                                   "ingest_season_stats", "ingest_live_scores",
-                                  "ingest_profiles"])
+                                  "ingest_profiles", "extract_profile_attributes"])
 def test_extraction_matches_reference_sql(spark, name, scale):
     root = data_root(scale)
     got = getattr(ingest, name)(spark, root)

@@ -76,7 +76,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str,
     """Apply one micro-batch of live pages to the stored days and reports."""
     spark = batch.sparkSession
     live_path = os.path.join(out_dir, "live")
-    snaps = live_snapshots(batch).persist()
+    snaps = live_snapshots(batch).where(F.col("match_date").isNotNull()).persist()
     try:
         newest = snaps.groupBy("match_date").agg(F.max("fetch_seq").alias("fetch_seq"))
         stored = (_stored(spark, live_path, LIVE_SCHEMA).groupBy("match_date")
