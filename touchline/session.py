@@ -43,15 +43,18 @@ def build_session(master: str | None = None, app_name: str = "touchline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when it is unset (a laptop or a test run) a fresh private folder is
-    made and recorded in the session, so every later call agrees.
+    A cluster names it in ``spark.checkpoint.dir``; that setting always wins,
+    and on a cluster it is required.  Only in local mode with the setting
+    unset (a laptop or a test run) a fresh private folder is made and
+    recorded in the session, so every later call agrees.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage every executor shares")
     local = tempfile.mkdtemp(prefix="touchline-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
