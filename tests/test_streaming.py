@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from support import data_root
-from touchline.plans import ingest, scores
+from touchline.plans import ingest
 from touchline.sources.tables import Tables
 from touchline.streaming import ingest as stream_ingest
 from touchline.streaming import scores as stream_scores

@@ -44,9 +44,6 @@ TYPED_LABELS = ("Date of birth/Age", "Height", "Position", "Caps/Goals", "Date o
 STAT_HEADERS = ("Season", "Appearances", "Goals", "Assists", "Yellow cards",
                 "Second yellow cards", "Red cards", "Minutes played")
 
-# Headers whose columns the season-line table reads by position.
-LINE_HEADERS = ("Season", "Appearances", "Goals", "Assists", "Yellow cards")
-
 # A data row of a performance page has at least this many cells.
 MIN_LINE_CELLS = 9
 

@@ -31,7 +31,6 @@ from touchline.session import work_path
 from touchline.sources.tables import LANDED
 
 RECORDS = {"profile": profile_records, "market": market_records, "stats": stats_records}
-TABLES = ("profiles", "market_value_history", "players_stats")
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
