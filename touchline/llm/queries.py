@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import quality, simhash
+from touchline.llm import quality, secrets, simhash
 from touchline.llm.common import table
 
 
@@ -26,3 +26,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     too_short_or_repetitive = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return found.select("doc_id", *quality.COUNTS, too_short_or_repetitive.alias("base_failed"),
                         (F.col("kept") & ~too_short_or_repetitive).alias("kept"), "broken")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+    counts = [F.expr(f"bigint(size(filter(strong, s -> s.kind = '{kind}')))").alias(f"n_{kind}")
+              for kind in secrets.STRONG]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed("strong"), 256).alias("base_sha256"),
+                        secrets.listed("spans").alias("spans"))
