@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import quality, secrets, simhash
+from touchline.llm import packing, quality, secrets, simhash
 from touchline.llm.common import table
+from touchline.llm.tokens import tokenizer_path
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
@@ -35,3 +36,10 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
               for kind in secrets.STRONG]
     return found.select("doc_id", *counts, F.sha2(secrets.listed("strong"), 256).alias("base_sha256"),
                         secrets.listed("spans").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    pieces = packing.cut_documents(table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
