@@ -122,4 +122,8 @@ def quality(docs: DataFrame, rules: Sequence[Threshold] = THRESHOLDS, keep: Sequ
 
 def keep_good(docs: DataFrame, rules: Sequence[Threshold] = THRESHOLDS) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their columns."""
-    return quality(docs, rules, docs.columns).where("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_document"), "text")
+    # Spark moves a filter below projections by repeating their expressions in
+    # it, unless one of them is not deterministic, as row numbers are.
+    judged = quality(rows, rules, ["_document"]).withColumn("_at", F.monotonically_increasing_id())
+    return judged.where("kept AND _at >= 0").select("_document.*")
