@@ -10,8 +10,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words kept per worker before the cache starts afresh (about 400 MB).
-CACHED_WORDS = 1_200_000
+# Words kept per worker before the cache starts afresh (about 250 MB).
+CACHED_WORDS = 800_000
+# Bytes of text whose words are held as objects at a time.
+SLICE = 4_000_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -105,11 +107,17 @@ class WordwiseEncoder:
         if len(self.ranks) > CACHED_WORDS:
             self._forget()
         words: list[bytes] = []
+        found, size = [], 0
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
+            held = len(words)
             words += self.split(text or b"")
-            ends[i + 1] = len(words)
-        ranks = np.fromiter(map(self.ranks.__getitem__, words), np.int64, len(words))
+            ends[i + 1] = ends[i] + len(words) - held
+            size += len(text or b"")
+            if size > SLICE or i == len(texts) - 1:
+                found.append(np.fromiter(map(self.ranks.__getitem__, words), np.int32, len(words)))
+                words, size = [], 0
+        ranks = np.concatenate([np.zeros(0, np.int32), *found])
         if self.ranks.new:
             self._learn()
         begin = self.begin[ranks]
