@@ -145,7 +145,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         return pd.DataFrame({"sequence_id": first[at] + pack_number, "offset": offsets[at] + copy * length})
 
     within = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1
-    ranked = pieces.withColumn("_rank", within).join(before, ["length", "_part"])
+    ranked = pieces.withColumn("_rank", within).join(before.hint("merge"), ["length", "_part"])
     placed = ranked.withColumn("_place", place("length", F.col("_rank") + F.col("_before")))
     kept = [c for c in pieces.columns if c not in ("_part", "_row")]
     return placed.select(*kept, "_place.sequence_id", "_place.offset")
