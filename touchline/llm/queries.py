@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import packing, quality, secrets, simhash
-from touchline.llm.common import table
+from touchline.llm import packing, phrases, quality, secrets, simhash, warc
+from touchline.llm.common import new_folder, table
 from touchline.llm.tokens import tokenizer_path
 
 
@@ -43,3 +43,21 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.cut_documents(table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Phrase fingerprints of every document and of a half-replaced version."""
+    found = phrases.compare_with_next(table(spark, root, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page, then read back each record's type and payload digest."""
+    folder = new_folder(spark, "archive")
+    warc.write_archive(table(spark, root, "pages"), folder)
+    # Digests are taken once per payload, so the join moves no page bodies.
+    payloads = warc.read_payloads(spark, folder).select(
+        "sha256", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    return warc.read_headers(spark, folder).join(payloads, "sha256").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
