@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import packing, phrases, quality, secrets, simhash, warc
+from touchline.llm import packing, phrases, quality, secrets, simhash, urls, warc
 from touchline.llm.common import new_folder, table
 from touchline.llm.tokens import tokenizer_path
 
@@ -61,3 +61,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "sha256", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
     return warc.read_headers(spark, folder).join(payloads, "sha256").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that says so, if any."""
+    return urls.judge(table(spark, root, "pages")).select("page_id", "host", "path", "rule", "verdict", "score")
