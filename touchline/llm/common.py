@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.session import work_path
@@ -28,3 +32,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``limit`` bytes of a binary column; a row is never split."""
+    for batch in batches:
+        at = batch.schema.get_field_index(column)
+        size = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(size, dtype=np.int64) // limit
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def binary_rows(values: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between the places in ``begin``."""
+    edges = (begin * values.itemsize).astype(np.int64)
+    rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin) - 1, [None, pa.py_buffer(edges),
+                                                                                pa.py_buffer(np.ascontiguousarray(values))])
+    return rows.cast(pa.binary())

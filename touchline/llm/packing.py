@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import stored
+from touchline.llm.common import binary_rows, stored
 from touchline.llm.tokens import encoder
 
 SEQUENCE = 4096
@@ -44,9 +44,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQU
             doc = np.repeat(np.arange(count), pieces)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size
             length = np.minimum(tokens[doc] - start, size)
-            edges = np.concatenate([begin[doc] + start, begin[-1:]]).astype("<i8") * 4
-            packed = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(doc), [None, pa.py_buffer(edges), pa.py_buffer(ids)]).cast(pa.binary())
+            packed = binary_rows(ids, np.concatenate([begin[doc] + start, begin[-1:]]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(tokens[doc]), packed],
                 ["doc_id", "start", "length", "doc_tokens", "ids"])

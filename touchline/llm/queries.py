@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import packing, phrases, quality, secrets, simhash, urls, warc
+from touchline.llm import lexicon, packing, phrases, quality, secrets, simhash, urls, warc
 from touchline.llm.common import new_folder, table
 from touchline.llm.tokens import tokenizer_path
 
@@ -66,3 +66,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed, and the rule that says so, if any."""
     return urls.judge(table(spark, root, "pages")).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document by the compiled lexicon, decoded again."""
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    found = lexicon.decode(lexicon.encode(table(spark, root, "documents"), tokenizer), tokenizer)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
