@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import lexicon, packing, phrases, quality, secrets, simhash, urls, warc
+from touchline.llm import lexicon, packing, phrases, quality, secrets, simhash, tokenfiles, urls, warc
 from touchline.llm.common import new_folder, table
 from touchline.llm.tokens import tokenizer_path
 
@@ -74,3 +74,14 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     found = lexicon.decode(lexicon.encode(table(spark, root, "documents"), tokenizer), tokenizer)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids to compressed files and report what they hold."""
+    folder = new_folder(spark, "tokens")
+    tokenfiles.write_tokens(table(spark, root, "documents"), folder, tokenizer_path("byte_bpe_50k.json"), end_id=0)
+    found = tokenfiles.read_tokens(spark, folder).select(
+        "part", "block", "doc_id", "within", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+    return found.join(tokenfiles.block_starts(spark, folder), ["part", "block"]).select(
+        "doc_id", (F.col("start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
