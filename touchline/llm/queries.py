@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import lexicon, packing, phrases, quality, secrets, simhash, tokenfiles, urls, warc
+from touchline.llm import lexicon, maintext, packing, phrases, quality, secrets, simhash, tokenfiles, urls, warc
 from touchline.llm.common import new_folder, table
 from touchline.llm.tokens import tokenizer_path
 
@@ -85,3 +85,8 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"))
     return found.join(tokenfiles.block_starts(spark, folder), ["part", "block"]).select(
         "doc_id", (F.col("start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return maintext.extract(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
