@@ -20,8 +20,11 @@ STEPS = 64  # ids in each lane at least, as far as there are enough
 _HEAD = struct.Struct("<4sIQIII")  # mark, vocabulary, ids, lanes, steps, checksum
 _MARK = b"TIC1"
 _SLOTS = 1 << 18  # of the table of two-id contexts
-_GAIN, _MOST, _LEVELS, _REFRESH = 16, 15, 8, 32
-_CELLS = 1 << 16  # into which a decoder cuts the range of frequencies, to find ids fast
+_GAIN, _MOST, _REFRESH = 16, 15, 32
+_BITS = 3
+_LEVELS = 1 << _BITS
+_TRUST = np.array([level for k in range(_LEVELS) for level in (1, min(k + 1, _LEVELS - 1))])  # after a wrong, a right guess
+_CELL_BITS = 16  # a decoder finds ids through up to 2 ** 16 cells of the range of frequencies
 _U = np.uint64
 
 
@@ -33,10 +36,9 @@ class _Model:
         self.fresh: list[np.ndarray] = []
         self.steps = 0
         self.before = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
+        # What followed a context last, and in the lowest bits how far to trust it; 0: not seen yet.
         self.follower = [np.zeros(vocabulary, np.int64), np.zeros(_SLOTS, np.int64)]
-        self.trust = [np.zeros(vocabulary, np.int64), np.zeros(_SLOTS, np.int64)]  # 0: not seen yet
-        self.right = np.ones((2, _LEVELS), np.int64)
-        self.wrong = np.ones((2, _LEVELS), np.int64)
+        self.score = np.ones((2, 2 * _LEVELS), np.int64)  # wrong and right guesses of each level, in turn
         self._add_up()
 
     def _add_up(self) -> None:
@@ -49,27 +51,22 @@ class _Model:
         self.cells = None
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The two predicted ids of each lane, the smaller first, with their weights."""
+        """The two ids that are guessed for each lane, and their weights."""
         last, earlier = self.before
         self.places = [last, (earlier * 40503 + last) & (_SLOTS - 1)]
-        self.guess = [f[p] for f, p in zip(self.follower, self.places)]
-        self.level = [t[p] for t, p in zip(self.trust, self.places)]
-        weight = np.minimum(int(self.total) * self.right // self.wrong, int(self.total) * _MOST).astype(_U)
+        found = [f[p] for f, p in zip(self.follower, self.places)]
+        self.guess, self.level = [x >> _BITS for x in found], [x & (_LEVELS - 1) for x in found]
+        wrong, right = self.score[:, ::2], self.score[:, 1::2]
+        weight = np.minimum(int(self.total) * right // wrong, int(self.total) * _MOST).astype(_U)
         weight[:, 0] = 0
-        a, b = self.guess
-        wa, wb = weight[0][self.level[0]], weight[1][self.level[1]]
-        swap = a > b
-        return np.where(swap, b, a), np.where(swap, a, b), np.where(swap, wb, wa), np.where(swap, wa, wb)
+        return *self.guess, *(w[level] for w, level in zip(weight, self.level))
 
     def learn(self, ids: np.ndarray) -> None:
+        raised = ids << _BITS
         for k in (0, 1):
-            hit = self.guess[k] == ids
-            level, place = self.level[k], self.places[k]
-            right = np.bincount(level[hit], minlength=_LEVELS)
-            self.right[k] += right
-            self.wrong[k] += np.bincount(level, minlength=_LEVELS) - right
-            self.trust[k][place] = np.where(hit, np.minimum(level + 1, _LEVELS - 1), 1)
-            self.follower[k][place] = ids
+            case = 2 * self.level[k] + (self.guess[k] == ids)
+            self.score[k] += np.bincount(case, minlength=2 * _LEVELS)
+            self.follower[k][self.places[k]] = raised + _TRUST[case]
         self.before = [ids, self.before[0]]
         self.fresh.append(ids)
         self.steps += 1
@@ -79,9 +76,10 @@ class _Model:
     def find(self, aim: np.ndarray) -> np.ndarray:
         """The ids whose order-0 stretches hold the points ``aim``."""
         if self.cells is None:
-            self.width = self.total // _U(_CELLS) + _U(1)
-            self.cells = np.searchsorted(self.sums, np.arange(_CELLS, dtype=_U) * self.width, side="right") - 1
-        ids = self.cells[aim // self.width]
+            self.shift = _U(max(0, int(self.total).bit_length() - _CELL_BITS))
+            points = np.arange((int(self.total) >> int(self.shift)) + 1, dtype=_U) << self.shift
+            self.cells = np.searchsorted(self.sums, points, side="right") - 1
+        ids = self.cells[aim >> self.shift]
         ids += self.sums[ids + 1] <= aim
         late = np.flatnonzero(self.sums[ids + 1] <= aim)
         ids[late] = np.searchsorted(self.sums, aim[late], side="right") - 1
@@ -139,17 +137,15 @@ def decode_block(block: bytes) -> np.ndarray:
         a, b, wa, wb = model.predict()
         unit = span // (model.total + wa + wb)
         aim = code // unit
-        # What is left of the aim once the weights of smaller ids are taken out.
-        end_a, end_b = model.sums[a + 1], model.sums[b + 1]
-        over_a = aim >= end_a
-        past_a = aim >= end_a + wa
-        aim = aim - wa * past_a
-        over_b = past_a & (aim >= end_b)
-        past_b = over_b & (aim >= end_b + wb)
-        aim = aim - wb * past_b
-        row = np.where(over_b, b, a)
-        free = np.flatnonzero(~over_a | (past_a & ~over_b) | past_b)
-        row[free] = model.find(aim[free])
+        # Where each guess's stretch begins and ends, with the weights that belong to it.
+        first_a, first_b = model.sums[a] + wb * (b < a), model.sums[b] + wa * (a < b)
+        same = a == b
+        end_a, end_b = first_a + model.often[a] + wa + wb * same, first_b + model.often[b] + wb + wa * same
+        past_a, past_b = aim >= end_a, aim >= end_b
+        is_b = (aim >= first_b) & ~past_b
+        row = np.where(is_b, b, a)
+        free = np.flatnonzero(~is_b & ((aim < first_a) | past_a))
+        row[free] = model.find((aim - wa * past_a - wb * past_b)[free])
         code = code - unit * (model.sums[row] + wa * (a < row) + wb * (b < row))
         span = unit * (model.often[row] + wa * (a == row) + wb * (b == row))
         full = np.flatnonzero(span < _U(1 << 30))

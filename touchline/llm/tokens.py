@@ -10,8 +10,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words kept per worker before the cache starts afresh (about 250 MB).
-CACHED_WORDS = 800_000
+# Words kept per worker before the cache starts afresh (about 300 MB).
+CACHED_WORDS = 1_000_000
 # Bytes of text whose words are held as objects at a time.
 SLICE = 4_000_000
 
