@@ -20,12 +20,19 @@ def in_ranges(docs: DataFrame, parts: int) -> DataFrame:
     rows = docs.select("doc_id", "text", key.alias("_key"))
     opening = (rows.select("_key").repartitionByRange(parts, "_key").groupBy(F.spark_partition_id())
                    .agg(F.min("_key").alias("at")).select("at").distinct().collect())
-    edges = sorted(r["at"] for r in opening)[1:]
-    cut = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="_key", outputCol="_range")
-    own = cut.transform(rows).select("doc_id", "text", F.col("_range").cast("int").alias("_range"),
+    opening = sorted(r["at"] for r in opening)
+    edges = opening[1:]
+
+    def ranged(some: DataFrame) -> DataFrame:
+        if not edges:  # Bucketizer needs one
+            return some.withColumn("_range", F.lit(0))
+        splits = [float("-inf"), *edges, float("inf")]
+        return Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(some)
+
+    own = ranged(rows).select("doc_id", "text", F.col("_range").cast("int").alias("_range"),
                                      F.lit(False).alias("borrowed"))
     first = F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id", "text")
-    heads = (cut.transform(rows.where(F.col("_key").isin([float("-inf"), *edges, *sorted(r["at"] for r in opening)[:1]])))
+    heads = (ranged(rows.where(F.col("_key").isin(opening)))
                 .groupBy("_range").agg(F.min(first).alias("head"))
                 .select("head.doc_id", "head.text",
                         F.pmod(F.col("_range").cast("int") - 1, F.lit(len(edges) + 1)).alias("_range"),

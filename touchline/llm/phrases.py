@@ -94,7 +94,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", id_type), ("n_chars", pa.int64()), ("edited", pa.string()),
                         ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
                         ("near_edited", pa.float64()), ("near_next", pa.float64())])
-    parts = docs.select("doc_id").rdd.getNumPartitions() * 4
+    parts = 4 * max(1, docs.select("doc_id").rdd.getNumPartitions())
     return in_ranges(docs, parts).mapInArrow(
         run, f"doc_id {kind.simpleString()}, n_chars long, edited string, fingerprint string, "
              "edited_fingerprint string, near_edited double, near_next double")
