@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_root, duck_query, reference_sql
-from touchline.plans import features, profiles, seasons
+from touchline.plans import features, ingest, profiles, seasons
 
 CASES = [
     (seasons, "season_totals"),
@@ -84,3 +84,20 @@ def test_seasons_shared_by_equal_lines_count_together(spark):
     got = sorted(r.num_seasons_played for r in
                  features.assemble_features(prof, hist, stats).collect())
     assert got == [1, 2]
+
+
+def test_seasons_and_labels_that_look_alike_keep_their_own_columns(spark, scratch_dir):
+    stats = spark.createDataFrame(
+        [(1, "23/24", 1, 2, 0, 0, 0, 0, 90.0), (1, "23-24", 1, 5, 0, 0, 0, 0, 90.0),
+         (1, "Apertura 2023", 2, 4, 0, 0, 0, 0, 90.0)],
+        "player_id long, season string, appearances int, goals int, assists int, "
+        "yellow_cards int, second_yellow_cards int, red_cards int, minutes double")
+    seasons.pivot_season_totals(stats).write.parquet(scratch_dir + "/wide")
+    row = spark.read.parquet(scratch_dir + "/wide").first()
+    assert (row["goals_23_24"], row["goals_23_24 (2)"]) == (5, 2)
+    assert seasons.form_trend(stats).count() == 3
+    labels = spark.createDataFrame([(1, "Foot", "left"), (1, "foot", "right")],
+                                   "player_id long, label string, value string")
+    ingest.widen_attribute_rows(labels).write.parquet(scratch_dir + "/labels")
+    row = spark.read.parquet(scratch_dir + "/labels").first()
+    assert (row["Foot"], row["foot (2)"]) == ("left", "right")

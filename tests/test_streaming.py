@@ -73,7 +73,7 @@ def test_refresh_keeps_newest_snapshot_in_any_order(spark, scratch_dir):
     stream_scores.refresh_batch(live, 99, out)
     assert comparable(stream_scores.current_live_rows(spark, out)) == before
     reports = spark.read.text(os.path.join(out, "reports"))
-    assert reports.where(F.col("value").startswith("# Live Scores - ")).count() == \
+    assert reports.where(F.col("value").startswith("# Matches of ")).count() == \
         live.select(F.regexp_extract("url", "datum=([0-9-]+)", 1)).distinct().count()
 
 
@@ -110,3 +110,11 @@ def test_score_feed_matches_brute_force_in_any_order(spark, scratch_dir):
         results.append({(r.match_date, r.home_team, r.away_team, r.fetch_seq, r.previous_score,
                          r.score) for r in got.collect()})
     assert results[0] == results[1] == want
+
+
+def test_stored_days_are_found_under_any_spelling_of_the_path(spark, scratch_dir):
+    path = scratch_dir + "/days"
+    assert stream_scores._stored(spark, "file:" + path, "n int, match_date date").count() == 0
+    spark.sql("SELECT 1 AS n, DATE'2024-01-01' AS match_date").write.partitionBy("match_date").parquet(path)
+    for spelled in (path, "file:" + path, "file://" + path):
+        assert stream_scores._stored(spark, spelled, "n int, match_date date").count() == 1

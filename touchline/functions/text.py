@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,17 @@ def squeeze_text(c: Column) -> Column:
 def null_if_blank(c: Column, tokens: tuple[str, ...] = ("-", "N/A", "")) -> Column:
     """Null for placeholder texts such as ``-``, ``N/A`` or the empty text."""
     return F.when(~c.isin(*tokens), c)
+
+
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """The names, numbered where one equals an earlier one but for case: ``foot (2)``."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        free, n = name, 1
+        while free.lower() in taken:
+            n += 1
+            free = f"{name} ({n})"
+        taken.add(free.lower())
+        out.append(free)
+    return out

@@ -25,13 +25,12 @@ SEQ_BLOCK = 1 << 16
 
 
 def _blank(body: Column) -> Column:
-    return body.isNull() | (F.regexp_replace(body, r"(?U)[\s\p{Z}]+", "") == "")
+    return body.isNull() | ~body.rlike(r"(?U)[^\s\p{Z}]")
 
 
 def _json_with_list(body: Column) -> Column:
-    trimmed = F.trim(body)
-    parsed = F.from_json(body, "struct<list:array<string>>")
-    return (trimmed.startswith("{") & trimmed.endswith("}") & parsed["list"].isNotNull())
+    parsed = F.from_json(body, "struct<list:array<string>>", {"allowSingleQuotes": "false"})
+    return body.rlike(r"\A\s*\{") & body.rlike(r"\}\s*\z") & parsed["list"].isNotNull()
 
 
 def reject_reason(kind: Column, raw_body: Column) -> Column:
@@ -59,13 +58,6 @@ def find_rejects(landed: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def readable(landed: DataFrame) -> DataFrame:
-    """Fetches that are readable as their kind (body with any BOM removed)."""
-    return (fetches(landed)
-            .where(reject_reason(F.col("kind"), F.col("body")).isNull())
-            .withColumn("body", strip_bom(F.col("body"))))
-
-
 def index_newest(landed: DataFrame) -> DataFrame:
     """Per url: the newest readable copy, how many copies exist, its size."""
     copies = landed.groupBy("url").agg(F.countDistinct("fetch_seq").alias("copies"))

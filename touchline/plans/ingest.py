@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.markup import (attr_value, inner_all, inner_first, itemprop_inner,
                                         meta_content, open_tag, strip_bom, text_of)
-from touchline.functions.text import null_if_blank, squeeze_text, trim_edges
+from touchline.functions.text import distinct_names, null_if_blank, squeeze_text, trim_edges
 from touchline.operators.joins import spread
 from touchline.operators.keep import keep_first, keep_last
 from touchline.plans.documents import find_rejects, player_id_in_url, reject_reason
@@ -209,13 +209,14 @@ def widen_attribute_rows(attributes: DataFrame) -> DataFrame:
 
     The label set is small and bounded by the site's profile layout; it is
     gathered with one distinct aggregate before the pivot, so the pivot
-    itself is a single map-side-combined aggregation.
+    itself is a single map-side-combined aggregation.  Labels that differ
+    only in case get numbers, so that every column can be told apart.
     """
     labels = sorted(r.label for r in
                     attributes.select("label").where(F.col("label").isNotNull())
                               .distinct().collect())
     wide = attributes.groupBy("player_id").pivot("label", labels).agg(F.max("value"))
-    return wide.select("player_id", *[F.col(f"`{lab}`") for lab in labels])
+    return wide.toDF(*distinct_names(["player_id", *labels]))
 
 
 # -- valuations --------------------------------------------------------------

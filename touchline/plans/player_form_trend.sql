@@ -10,7 +10,7 @@ WITH totals AS (
   GROUP BY player_id, season
 ), dated AS (
   SELECT *,
-         CASE WHEN regexp_matches(season, '^[0-9]{4}$') THEN CAST(season AS INTEGER)
+         CASE WHEN regexp_matches(season, '[0-9]{4}') THEN CAST(regexp_extract(season, '[0-9]{4}') AS INTEGER)
               WHEN regexp_matches(season, '^[0-9]{2}/[0-9]{2}$') THEN
                 CASE WHEN CAST(substr(season, 1, 2) AS INTEGER) < 50
                      THEN CAST(substr(season, 1, 2) AS INTEGER) + 2000
@@ -22,11 +22,10 @@ WITH totals AS (
          CASE WHEN appearances > 0 THEN goals / appearances END AS goals_per_appearance,
          CASE WHEN appearances > 0 THEN minutes / appearances END AS minutes_per_appearance
   FROM dated
-  WHERE start_year IS NOT NULL
 )
 SELECT player_id, season, appearances, goals_per_appearance, minutes_per_appearance,
        lag(season) OVER w AS previous_season,
        goals_per_appearance - lag(goals_per_appearance) OVER w AS goals_per_appearance_change,
        minutes_per_appearance - lag(minutes_per_appearance) OVER w AS minutes_per_appearance_change
 FROM rates
-WINDOW w AS (PARTITION BY player_id ORDER BY start_year, season)
+WINDOW w AS (PARTITION BY player_id ORDER BY start_year NULLS LAST, season)

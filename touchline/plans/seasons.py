@@ -12,6 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.text import distinct_names
 from touchline.sources.tables import STAT_MEASURES, Tables
 
 
@@ -41,20 +42,16 @@ def pivot_season_totals(stats: DataFrame, seasons: list[str] | None = None) -> D
 
     The season list is the only value brought to the driver; it is small
     (one entry per distinct season text) whatever the table size.  A season
-    the player lacks is null.
+    the player lacks is null.  Seasons that shorten to one name get numbers.
     """
     totals = total_seasons(stats)
     if seasons is None:
-        seasons = sorted(r.season for r in totals.select("season").distinct().collect())
+        seasons = sorted(r.season for r in stats.select("season").where("season IS NOT NULL").distinct().collect())
     wide = (totals.groupBy("player_id")
                   .pivot("season", seasons)
                   .agg(*[F.first(m).alias(m) for m in STAT_MEASURES]))
-    renamed = [F.col("player_id")]
-    for season in seasons:
-        for m in STAT_MEASURES:
-            source = f"{season}_{m}" if len(STAT_MEASURES) > 1 else season
-            renamed.append(F.col(f"`{source}`").alias(f"{m}_{season_slug(season)}"))
-    return wide.select(*renamed)
+    names = [f"{m}_{season_slug(season)}" for season in seasons for m in STAT_MEASURES]
+    return wide.toDF("player_id", *distinct_names(names))
 
 
 def count_career_seasons(profiles: DataFrame, stats: DataFrame) -> DataFrame:
@@ -94,9 +91,10 @@ def total_careers(stats: DataFrame) -> DataFrame:
 
 def season_start_year(season: Column) -> Column:
     """First calendar year of a season text: ``23/24`` is 2023, ``98/99`` is
-    1998, ``2024`` is 2024; anything else is null."""
+    1998; otherwise the first four digits count, as in ``2024`` or ``Apertura
+    2023``; null without any."""
     short = F.regexp_extract(season, r"^([0-9]{2})/[0-9]{2}$", 1)
-    full = F.regexp_extract(season, r"^([0-9]{4})$", 1)
+    full = F.regexp_extract(season, r"([0-9]{4})", 1)
     yy = short.try_cast("int")
     return (F.when(full != "", full.try_cast("int"))
              .when(short != "", F.when(yy < 50, yy + 2000).otherwise(yy + 1900)))
@@ -113,11 +111,11 @@ def form_trend(stats: DataFrame) -> DataFrame:
     def per_app(m: str) -> Column:
         return F.when(F.col("appearances") > 0, F.col(m) / F.col("appearances"))
 
-    rates = totals.where(F.col("start_year").isNotNull()).select(
+    rates = totals.select(
         "player_id", "season", "start_year", "appearances",
         per_app("goals").alias("goals_per_appearance"),
         per_app("minutes").alias("minutes_per_appearance"))
-    order = Window.partitionBy("player_id").orderBy("start_year", "season")
+    order = Window.partitionBy("player_id").orderBy(F.col("start_year").asc_nulls_last(), "season")
     return rates.select(
         "player_id", "season", "appearances", "goals_per_appearance", "minutes_per_appearance",
         F.lag("season").over(order).alias("previous_season"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,11 +46,11 @@ def _replace_dates(df: DataFrame, path: str) -> None:
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored date-partitioned table, or an empty one before its first write."""
-    if not os.path.exists(path) and "://" not in path:
-        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
