@@ -25,6 +25,8 @@ from touchline.llm.tokens import encoder
 # Every word that makes up at least this share of all words is compiled, so
 # there are at most 4 / 3 / SHARE of them.
 SHARE = 1e-5
+BLOCK = 16_000_000  # bytes of text that are counted at a time
+CACHED_WORDS = 250_000  # few are needed, as the lexicon has the frequent ones
 _SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
 
 
@@ -36,7 +38,7 @@ def frequent_words(docs: DataFrame, share: float = SHARE) -> list[bytes]:
     ``share`` of all words, so words with three quarters are enough to have them all.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "text", BLOCK):
             seen: Counter[bytes] = Counter()
             for text in batch.column(0).to_pylist():
                 seen.update((text or b"").split())
@@ -45,7 +47,7 @@ def frequent_words(docs: DataFrame, share: float = SHARE) -> list[bytes]:
             yield pa.RecordBatch.from_arrays([pa.array([b"", *some], pa.binary()), pa.array([total, *some.values()], pa.int64())],
                                              ["word", "n"])
 
-    rows = docs.select(F.col("text").cast("binary"))
+    rows = docs.select(F.col("text").cast("binary").alias("text"))
     counts = stored(rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = counts.where(F.octet_length("word") == 0).select("n").first()
     often = counts.where((F.octet_length("word") > 0) & (F.col("n") >= 0.75 * share * (total["n"] if total else 0)))
@@ -78,7 +80,7 @@ class Lexicon:
         ranks = self.words.ranks(text, start, end - start)
         known, new = np.flatnonzero(ranks >= 0), np.flatnonzero(ranks < 0)
         whole = text.tobytes()
-        others, bounds = encoder(tokenizer).encode([whole[a:b] for a, b in zip(start[new], end[new])])
+        others, bounds = encoder(tokenizer, cached=CACHED_WORDS).encode([whole[a:b] for a, b in zip(start[new], end[new])])
         count = np.zeros(len(ranks), np.int64)
         begin = self.begin[ranks[known]].astype(np.int64)
         count[known] = self.begin[ranks[known] + 1] - begin

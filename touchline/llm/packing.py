@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.common import binary_rows, stored
-from touchline.llm.tokens import encoder
+from touchline.llm.tokens import CACHED_WORDS, encoder
 
 SEQUENCE = 4096
 
@@ -33,7 +33,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQU
     repeated rows are cut like any others.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(tokenizer)
+        coder = encoder(tokenizer, cached=CACHED_WORDS // 2)  # the JVM holds the ids of these batches too
         for batch in batches:
             ids, begin = coder.encode(batch.column(1).to_pylist())
             count = len(begin) - 1

@@ -52,7 +52,8 @@ class WordwiseEncoder:
 
     PLAIN = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!\"#$%&()*+,./:;=?@\[\]^_`{|}~-]*)")
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cached: int = CACHED_WORDS) -> None:
+        self.cached = cached
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -104,7 +105,7 @@ class WordwiseEncoder:
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin (with the end); null is empty."""
-        if len(self.ranks) > CACHED_WORDS:
+        if len(self.ranks) > self.cached:
             self._forget()
         words: list[bytes] = []
         found, size = [], 0
@@ -153,6 +154,6 @@ class SpacedEncoder(WordwiseEncoder):
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str, spaced: bool = False) -> WordwiseEncoder:
+def encoder(path: str, spaced: bool = False, cached: int = CACHED_WORDS) -> WordwiseEncoder:
     """This worker's encoder for a vocabulary file."""
-    return (SpacedEncoder if spaced else WordwiseEncoder)(path)
+    return (SpacedEncoder if spaced else WordwiseEncoder)(path, cached)
