@@ -25,8 +25,9 @@ from touchline.llm.tokens import encoder
 # Every word that makes up at least this share of all words is compiled, so
 # there are at most 4 / 3 / SHARE of them.
 SHARE = 1e-5
-BLOCK = 16_000_000  # bytes of text that are counted at a time
-CACHED_WORDS = 250_000  # few are needed, as the lexicon has the frequent ones
+BLOCK = 8_000_000  # bytes of text that are counted at a time
+SLICE = 1_000_000  # bytes that are encoded or decoded at a time
+CACHED_WORDS = 100_000  # few are needed, as the lexicon has the frequent ones
 _SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
 
 
@@ -120,7 +121,7 @@ def encode(docs: DataFrame, tokenizer: str, share: float = SHARE) -> DataFrame:
     name = publish(docs.sparkSession, Lexicon.compile(frequent_words(docs, share), tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", SLICE):
             ids, begin = mapped(name).encode(batch.column(1).to_pylist(), tokenizer)
             yield pa.RecordBatch.from_arrays([batch.column(0), binary_rows(ids.astype("<u4"), begin)], ["doc_id", "ids"])
 
@@ -141,7 +142,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spell = _spellings(tokenizer).__getitem__
-        for batch in in_slices(batches, "ids"):
+        for batch in in_slices(batches, "ids", SLICE):
             texts = [" ".join(map(spell, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column(1).to_pylist()]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
