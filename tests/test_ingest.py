@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_root, duck_query, reference_sql
 from touchline.functions.urls import resolve_url
+from touchline.functions.markup import decode_page, unescape
 from touchline.plans import crawl, ingest
 from touchline.sources.tables import Tables
 
@@ -335,3 +336,33 @@ def test_extraction_matches_reference_sql(spark, name, scale):
     root = data_root(scale)
     got = getattr(ingest, name)(spark, root)
     assert_same_rows(got, duck_query(root, reference_sql(name)))
+
+
+def test_character_references(spark):
+    texts = ["M&uuml;ller &amp; S&#248;n", "O&#x27;Neil&apos;s", "&amp;lt; &bogus; & &#0;", "a&nbsp;b&#160;c", "", None, "&#128512;"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(unescape(decode_page(F.col("t"))))
+    assert [r[0] for r in got.collect()] == ["Müller & Søn", "O'Neil's", "&lt; &bogus; & &#0;", "a b c", "", None, "😀"]
+
+
+def test_pagination_has_no_depth_limit_and_joins_a_loop(spark):
+    def index(i, after):
+        return ("index", f"https://s.test/i?page={i}" if i else "https://s.test/i", i, page(
+            f'<li class="tm-pagination__list-item--icon-next-page"><a href="/i?page={after}&amp;">n</a></li>'))
+
+    # Pages 0 to 149 in a row, the last of which leads back to page 100.
+    pages = [index(i, i + 1 if i < 149 else 100) for i in range(150)]
+    pages = [(k, u, s, b.replace("&amp;", "")) for k, u, s, b in pages]
+    got = crawl.paginate(spark, landed(spark, pages)).collect()
+    assert sorted(r["depth"] for r in got) == list(range(150))
+
+
+def test_ingest_replaces_its_tables_and_keeps_rejects(spark, scratch_dir):
+    good = ("market", "https://s.test/graph/7", 1, '{"list": [{"mw": "€2.00m", "verein": "A"}]}\n')
+    bad = ("market", "https://s.test/graph/8", 2, '{"list": [')
+    for _ in range(2):
+        rows = ingest.store_valuations(landed(spark, [good, bad]), scratch_dir)
+        assert [(r["player_id"], r["market_value_amount"]) for r in rows.collect()] == [(7, 2_000_000)]
+        ingest.store_profiles(landed(spark, [("profile", "https://s.test/spieler/7", 3, None)]), scratch_dir)
+        rejects = spark.read.parquet(f"{scratch_dir}/rejects.parquet").orderBy("fetch_seq").collect()
+        assert [(r["url"], r["fetch_seq"], r["reason"], r["kind"]) for r in rejects] == [
+            ("https://s.test/graph/8", 2, "unparsable", "market"), ("https://s.test/spieler/7", 3, "no_body", "profile")]

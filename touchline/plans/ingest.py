@@ -27,13 +27,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.markup import (attr_value, inner_all, inner_first, itemprop_inner,
+from touchline.functions.markup import (attr_value, decode_page, inner_all, inner_first, itemprop_inner,
                                         meta_content, open_tag, strip_bom, text_of)
 from touchline.functions.text import distinct_names, null_if_blank, squeeze_text, trim_edges
 from touchline.operators.joins import spread
 from touchline.operators.keep import keep_first, keep_last
 from touchline.plans.documents import find_rejects, player_id_in_url, reject_reason
 from touchline.plans.seasons import pivot_season_totals, total_seasons
+from touchline.session import work_path
+from touchline.sources.exchange import replace_table
 from touchline.sources.tables import PROFILE_COLUMNS, Tables
 
 # Profile labels that have their own typed column and stay out of the
@@ -59,8 +61,9 @@ def readable_pages(landed: DataFrame, kind: str) -> DataFrame:
     the per-player choice afterwards treats copies as one.
     """
     docs = spread(landed.where(F.col("kind") == kind))
+    body = strip_bom(F.col("body"))
     return (docs.where(reject_reason(F.col("kind"), F.col("body")).isNull())
-                .select("url", "fetch_seq", "run_date", strip_bom(F.col("body")).alias("body")))
+                .select("url", "fetch_seq", "run_date", (body if kind == "market" else decode_page(body)).alias("body")))
 
 
 def pick_page(df: DataFrame, newest: bool) -> DataFrame:
@@ -464,34 +467,66 @@ def matches_of(live_rows: DataFrame) -> DataFrame:
         "away_team", "score", "home_icon_url", "away_icon_url")
 
 
-# -- the one-shot ingest job -------------------------------------------------
+# -- storing the tables ------------------------------------------------------
 
-def ingest_tables(landed: DataFrame) -> dict[str, DataFrame]:
-    """Every table the ingest produces from stored documents, by name."""
-    lines = extract_season_lines(landed)
-    live = extract_live(landed)
-    return {
-        "profiles": extract_profiles(landed),
-        "market_value_history": extract_valuations(landed),
-        "players_stats": lines,
-        "season_totals": total_seasons(lines),
-        "season_pivot": pivot_season_totals(lines),
-        "competitions": competitions_of(live),
-        "matches": matches_of(live),
-        "rejects": find_rejects(landed),
-    }
+def _store(df: DataFrame, out_root: str, name: str) -> DataFrame:
+    return replace_table(df, f"{out_root.rstrip('/')}/{name}.parquet")
+
+
+def store_rejects(landed: DataFrame, out_root: str, kind: str) -> DataFrame:
+    """Replace one kind's part of the table ``rejects``: url, fetch_seq and reason."""
+    found = find_rejects(landed.where(F.col("kind") == kind)).drop("kind")
+    return replace_table(found, f"{out_root.rstrip('/')}/rejects.parquet/kind={kind}")
+
+
+def store_profiles(landed: DataFrame, out_root: str) -> DataFrame:
+    """Store ``profiles`` and the rejected profile pages; returns the profiles."""
+    store_rejects(landed, out_root, "profile")
+    return _store(extract_profiles(landed), out_root, "profiles")
+
+
+def store_valuations(landed: DataFrame, out_root: str) -> DataFrame:
+    """Store ``market_value_history`` and the rejected payloads; returns the history."""
+    store_rejects(landed, out_root, "market")
+    return _store(extract_valuations(landed), out_root, "market_value_history")
+
+
+def store_season_lines(landed: DataFrame, out_root: str) -> DataFrame:
+    """Store ``players_stats``, then its season totals and pivot; returns the lines.
+
+    The pages are parsed once: totals and pivot start from the stored lines.
+    """
+    store_rejects(landed, out_root, "stats")
+    lines = _store(extract_season_lines(landed), out_root, "players_stats")
+    _store(total_seasons(lines), out_root, "season_totals")
+    _store(pivot_season_totals(lines), out_root, "season_pivot")
+    return lines
+
+
+def store_live(landed: DataFrame, out_root: str) -> DataFrame:
+    """Store ``competitions`` and ``matches``; returns the rows of both together.
+
+    The pages are parsed once, into ``live_rows``, from which both tables start.
+    """
+    store_rejects(landed, out_root, "live")
+    rows = _store(extract_live(landed), out_root, "live_rows")
+    _store(competitions_of(rows), out_root, "competitions")
+    _store(matches_of(rows), out_root, "matches")
+    return rows
 
 
 def write_ingest(landed: DataFrame, out_root: str) -> None:
-    """Replace each ingest table under ``out_root/{name}.parquet``."""
-    for name, df in ingest_tables(landed).items():
-        df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}.parquet")
+    """Replace every table of the ingest under ``out_root/{name}.parquet``."""
+    for store in (store_profiles, store_valuations, store_season_lines, store_live):
+        store(landed, out_root)
+    for kind in ("index", "league", "club"):
+        store_rejects(landed, out_root, kind)
 
 
 # -- registered questions ----------------------------------------------------
 
-def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return extract_profiles(Tables(spark, root).landed)
+def ingest_profiles(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return store_profiles(Tables(spark, root).landed, out_root or work_path(spark, "ingested"))
 
 
 def extract_profile_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -502,17 +537,17 @@ def widen_attributes(spark: SparkSession, root: str) -> DataFrame:
     return widen_attribute_rows(profile_attribute_rows(Tables(spark, root).landed))
 
 
-def ingest_market_values(spark: SparkSession, root: str) -> DataFrame:
-    return extract_valuations(Tables(spark, root).landed)
+def ingest_market_values(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return store_valuations(Tables(spark, root).landed, out_root or work_path(spark, "ingested"))
 
 
-def ingest_season_stats(spark: SparkSession, root: str) -> DataFrame:
-    return extract_season_lines(Tables(spark, root).landed)
+def ingest_season_stats(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return store_season_lines(Tables(spark, root).landed, out_root or work_path(spark, "ingested"))
 
 
 def resolve_stat_headers(spark: SparkSession, root: str) -> DataFrame:
     return resolve_headers(Tables(spark, root).landed)
 
 
-def ingest_live_scores(spark: SparkSession, root: str) -> DataFrame:
-    return extract_live(Tables(spark, root).landed)
+def ingest_live_scores(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return store_live(Tables(spark, root).landed, out_root or work_path(spark, "ingested"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import tidy_text
 from touchline.operators.keep import first_profiles
+from touchline.session import work_path
+from touchline.sources.exchange import replace_table
 from touchline.sources.tables import Tables
 
 TEXT_COLUMNS = ("full_name", "position", "club", "league", "player_img", "url")
@@ -26,14 +28,11 @@ def tidy_profiles(profiles: DataFrame) -> DataFrame:
     return firsts.select(*out)
 
 
-def write_clean_profiles(cleaned: DataFrame, path: str) -> None:
-    """Replace the stored cleaned profiles table."""
-    cleaned.write.mode("overwrite").parquet(path)
-
-
 def dedup_profiles(spark: SparkSession, root: str) -> DataFrame:
     return first_profiles(Tables(spark, root).profiles)
 
 
-def clean_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return tidy_profiles(Tables(spark, root).profiles)
+def clean_profiles(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The cleaned profiles table, stored under ``path`` in place of an earlier one."""
+    return replace_table(tidy_profiles(Tables(spark, root).profiles),
+                         path or work_path(spark, "cleaned", "profiles.parquet"))
