@@ -3,7 +3,9 @@ import datetime as dt
 import pytest
 from support import assert_same_rows, data_root, duck_query, reference_sql
 
-from touchline.plans import history
+from touchline.plans import history, ingest, seasons
+from touchline.sources.exchange import replace_table
+from touchline.sources.tables import Tables
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -29,3 +31,24 @@ def test_profile_versions_follow_run_dates(spark):
 def test_profile_history_covers_every_player(spark):
     got = history.profile_history(spark, data_root("odd"))
     assert got.count() == got.select("player_id", "version").distinct().count() > 0
+
+
+def test_season_columns_are_stored_statistic_by_statistic(spark, scratch_dir):
+    rows = [(1, "B", 2), (1, "b", 3), (2, "A.1", None), (2, None, 9)]
+    stats = spark.createDataFrame(rows, "player_id long, season string, goals int").selectExpr(
+        "*", *[f"cast(null AS int) AS {m}" for m in seasons.STAT_MEASURES if m not in ("goals", "minutes")],
+        "cast(null AS double) AS minutes")
+    wide = replace_table(seasons.season_columns(stats), f"{scratch_dir}/wide")
+    assert wide.columns[:7] == ["player_id", "Appearances A.1", "Appearances B", "Appearances b (2)",
+                                "Goals A.1", "Goals B", "Goals b (2)"]
+    assert wide.columns[-4:] == ["Red Cards b (2)", "Minutes A.1", "Minutes B", "Minutes b (2)"]
+    goals = seasons.listed_cells(wide).where("column_name LIKE 'Goals%'").orderBy("column_pos")
+    assert [tuple(r) for r in goals.collect()] == [(2, 4, "Goals A.1", 0), (1, 5, "Goals B", 2), (1, 6, "Goals b (2)", 3)]
+    empty = replace_table(seasons.season_columns(stats.limit(0)), f"{scratch_dir}/empty")
+    assert empty.columns == ["player_id"] and seasons.listed_cells(empty).count() == 0
+
+
+def test_season_table_holds_the_totals_of_stored_pages(spark, scratch_dir):
+    got = ingest.season_pivot_table(spark, data_root("odd"), scratch_dir)
+    totals = seasons.total_seasons(ingest.extract_season_lines(Tables(spark, data_root("odd")).landed))
+    assert got.count() == len(seasons.STAT_MEASURES) * totals.count()

@@ -33,7 +33,7 @@ from touchline.functions.text import distinct_names, null_if_blank, squeeze_text
 from touchline.operators.joins import spread
 from touchline.operators.keep import keep_first, keep_last
 from touchline.plans.documents import find_rejects, player_id_in_url, reject_reason
-from touchline.plans.seasons import pivot_season_totals, total_seasons
+from touchline.plans.seasons import listed_cells, pivot_season_totals, season_columns, total_seasons
 from touchline.session import work_path
 from touchline.sources.exchange import replace_table
 from touchline.sources.tables import PROFILE_COLUMNS, Tables
@@ -551,3 +551,10 @@ def resolve_stat_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_live_scores(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     return store_live(Tables(spark, root).landed, out_root or work_path(spark, "ingested"))
+
+
+def season_pivot_table(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store the wide season table under readable headings; returns its filled cells, as read back."""
+    work_path(spark)
+    lines = extract_season_lines(Tables(spark, root).landed).checkpoint()
+    return listed_cells(_store(season_columns(lines), out_root or work_path(spark, "ingested"), "season_columns"))

@@ -54,6 +54,30 @@ def pivot_season_totals(stats: DataFrame, seasons: list[str] | None = None) -> D
     return wide.toDF("player_id", *distinct_names(names))
 
 
+def season_columns(stats: DataFrame) -> DataFrame:
+    """The season pivot with headings for readers: ``Goals 23/24``, statistic by statistic.
+
+    Within a statistic, seasons ascend; headings that agree but for case get numbers.
+    """
+    seasons = sorted(r.season for r in stats.select("season").where("season IS NOT NULL").distinct().collect())
+    wide = pivot_season_totals(stats, seasons)
+    cells = wide.columns[1:]  # season by season
+    width = len(STAT_MEASURES)
+    titles = [m.replace("_", " ").title() for m in STAT_MEASURES]
+    names = distinct_names(["player_id", *(f"{t} {season}".strip() for t in titles for season in seasons)])
+    return wide.select("player_id", *[F.col(f"`{c}`") for i in range(width) for c in cells[i::width]]).toDF(*names)
+
+
+def listed_cells(wide: DataFrame) -> DataFrame:
+    """(player_id, column_pos, column_name, value) of every cell of a wide table that isn't null."""
+    names = wide.columns[1:]
+    cells = F.array(*[F.struct(F.lit(i).alias("column_pos"), F.lit(n).alias("column_name"),
+                               F.col(f"`{n}`").cast("double").alias("value")) for i, n in enumerate(names, 1)])
+    if not names:
+        cells = F.array().cast("array<struct<column_pos:int,column_name:string,value:double>>")
+    return wide.select("player_id", F.inline(cells)).where("value IS NOT NULL")
+
+
 def count_career_seasons(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """Distinct non-null seasons with statistics, for every profiled player."""
     per_player = stats.groupBy("player_id").agg(
