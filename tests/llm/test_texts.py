@@ -52,6 +52,20 @@ def test_weak_parts_need_the_parts_that_complete_them(spark):
     assert found(spark, "user=bob password: hunter22") == [("identifier", "user=bob"), ("assign", "password: hunter22")]
 
 
+def test_keys_are_found_right_after_an_equals_sign(spark):
+    access = "AKIA" + "A1" * 8
+    for line in (f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={KEY}\n", f"export ID={access} KEY={KEY}",
+                 f"https://api.example.com/v1?id={access}&key={KEY}&x=1"):
+        assert found(spark, line) == [("access", access), ("key", KEY)]
+    address = f"https://api.example.com/v1?user=bob&key={KEY}"
+    assert found(spark, address) == [("endpoint", address), ("identifier", "user=bob"), ("key", KEY)]
+
+
+def test_names_and_folders_are_no_keys(spark):
+    assert found(spark, f"client_id={KEY} user=bob") == []
+    assert found(spark, f"user=bob https://example.com/{'a' * 17}/{'b' * 18}.html") == []
+
+
 def test_short_values_are_dropped_with_what_they_span(spark):
     assert found(spark, "token=token: abcdefg") == []
     assert found(spark, 'API_KEY = "abc.def" ' + "0f" * 12) == [("assign", 'API_KEY = "abc.def'), ("hex", "0f" * 12)]
@@ -64,6 +78,14 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert got == [(1, "é [redacted] end", 16, "s"), (2, None, None, "s"), (3, "clean", 5, "s")]
 
 
+def test_redaction_blots_out_keys_in_settings_and_addresses(spark):
+    access = "AKIA" + "A1" * 8
+    docs = spark.createDataFrame([(1, f"ID={access}\nKEY={KEY}\n"), (2, f"see https://example.com/?user=bob&key={KEY}&x=1 end")],
+                                 "doc_id int, text string")
+    assert sorted(map(tuple, secrets.redact_secrets(docs).collect())) == [
+        (1, "ID=[redacted]\nKEY=[redacted]\n"), (2, "see https://example.com/?[redacted]&key=[redacted]&x=1 end")]
+
+
 def plain_groups(marks, max_bits=3):
     group = {m: m for m in marks}
     for _ in marks:

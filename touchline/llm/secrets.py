@@ -26,11 +26,15 @@ STRONG = {
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
 }
-# One pattern finds all weak candidates; what a find starts with tells its kind.
-WEAK_KINDS = ("endpoint", "identifier", "key")
-WEAK = (r"""https?://[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s"'<>]*)?"""
-        r"""|(?i:\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]+)"""
-        r"""|(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])""")
+ADDRESS = r"https?://[A-Za-z0-9.-]+"
+# Each kind has a pass of its own, as an address may hold identifiers and keys in its query.
+WEAK = {
+    "endpoint": ADDRESS + r"""(?::[0-9]+)?(?:/[^\s"'<>]*)?""",
+    "identifier": r"""(?i:\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]+)""",
+    # The path of an address is stepped over: its folders are no key, however long they are together.
+    "key": ADDRESS + r"(?::[0-9]+\b)?(?:/[A-Za-z0-9+/._~%-]*)?"
+           r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+}
 
 _SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 # Matches alternate with the pieces that split() leaves, so adding up both
@@ -64,7 +68,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), scope: int
     """
     rows = docs.select(F.struct(*[docs[c] for c in keep]).alias("_row"),
                        F.coalesce(docs["text"], F.lit("")).alias("_text"))
-    patterns = STRONG | {"weak": WEAK}
+    patterns = STRONG | WEAK
     rows = rows.withColumns({f"_{k}": F.regexp_extract_all("_text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
     rows = rows.withColumns({f"_{k}_gaps": F.when(F.size(f"_{k}") > 0, F.split("_text", p))
                              for k, p in patterns.items()})
@@ -73,9 +77,13 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), scope: int
         "_row",
         _placed("assign", "0", "'assign'", f"{value_length} >= 6").alias("_assign"),
         _placed("access", "1", "'access'").alias("_access"), _placed("hex", "2", "'hex'").alias("_hex"),
-        _placed("weak", "3", "CASE WHEN x.text rlike '^https?://' THEN 'endpoint' "
-                             "WHEN x.text rlike '[:=]' THEN 'identifier' ELSE 'key' END").alias("_weak"))
+        _placed("endpoint", "3", "'endpoint'").alias("_endpoint"),
+        _placed("identifier", "3", "'identifier'").alias("_identifier"),
+        _placed("key", "3", "'key'", "NOT x.text LIKE '%://%'").alias("_key"))
     rows = rows.withColumn("strong", F.sort_array(F.concat("_assign", "_access", "_hex")))
+    # What is assigned to an identifier is a name, not a key.
+    rows = rows.withColumn("_weak", F.expr(
+        f"concat(_endpoint, _identifier, filter(_key, w -> NOT {_meets('_identifier')}))"))
     rows = rows.withColumn("_loose", F.expr(f"filter(_weak, w -> NOT {_meets('strong')})"))
     rows = rows.withColumns({
         "_names": F.expr("concat(_access, filter(_loose, w -> w.kind = 'identifier'))"),
