@@ -56,6 +56,14 @@ def test_blocks_round_trip(count, vocabulary):
         assert mixing.decode_block(mixing.encode_block(ids, vocabulary)).tolist() == ids.tolist()
 
 
+def test_long_repetitive_blocks_round_trip():
+    rng = np.random.default_rng(1)
+    ids = np.arange(3_000_000) % 7
+    broken = np.where(rng.random(len(ids)) < 0.01, rng.integers(0, 50257, len(ids)), ids)
+    for case in (ids, broken):
+        assert np.array_equal(mixing.decode_block(mixing.encode_block(case, 50257)), case)
+
+
 def test_damaged_block_is_noticed():
     block = bytearray(mixing.encode_block(np.arange(3000) % 90, 100))
     block[len(block) // 2] ^= 8

@@ -21,6 +21,9 @@ _HEAD = struct.Struct("<4sIQIII")  # mark, vocabulary, ids, lanes, steps, checks
 _MARK = b"TIC1"
 _SLOTS = 1 << 18  # of the table of two-id contexts
 _GAIN, _MOST, _REFRESH = 16, 15, 32
+_LEAST_SPAN = 1 << 30  # of a lane; a narrower one puts out a word
+# Two guesses add up to _MOST times the frequencies each, and the least span must still hold them all.
+_MOST_TOTAL = _LEAST_SPAN // (2 * _MOST + 1)
 _BITS = 3
 _LEVELS = 1 << _BITS
 _TRUST = np.array([level for k in range(_LEVELS) for level in (1, min(k + 1, _LEVELS - 1))])  # after a wrong, a right guess
@@ -46,6 +49,8 @@ class _Model:
         if self.fresh:
             self.often += np.bincount(np.concatenate(self.fresh), minlength=len(self.often)).astype(_U) * _U(_GAIN)
             self.fresh = []
+            if int(self.often.sum()) > _MOST_TOTAL:
+                self.often -= self.often >> _U(1)  # none becomes 0
         self.sums = np.concatenate([np.zeros(1, _U), np.cumsum(self.often, dtype=_U)])
         self.total = self.sums[-1]
         self.cells = None
@@ -101,7 +106,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         unit = span // (model.total + wa + wb)
         low += unit * (model.sums[row] + wa * (a < row) + wb * (b < row))
         span = unit * (model.often[row] + wa * (a == row) + wb * (b == row))
-        full = np.flatnonzero(span < _U(1 << 30))
+        full = np.flatnonzero(span < _U(_LEAST_SPAN))
         if len(full):
             out[filled[full], full] = low[full] >> _U(30)
             filled[full] += 1
@@ -148,7 +153,7 @@ def decode_block(block: bytes) -> np.ndarray:
         row[free] = model.find((aim - wa * past_a - wb * past_b)[free])
         code = code - unit * (model.sums[row] + wa * (a < row) + wb * (b < row))
         span = unit * (model.often[row] + wa * (a == row) + wb * (b == row))
-        full = np.flatnonzero(span < _U(1 << 30))
+        full = np.flatnonzero(span < _U(_LEAST_SPAN))
         if len(full):
             code[full] = (code[full] << _U(32)) | coming[read[full], full]
             read[full] += 1
