@@ -2,7 +2,9 @@
 
 import hashlib
 
-from touchline.llm import maintext, phrases, urls, warc
+from pyspark.sql import functions as F
+
+from touchline.llm import maintext, phrases, queries, urls, warc
 from touchline.llm.blocks import read_blocks
 from touchline.llm.labelled_pages import labelled_pages
 
@@ -20,6 +22,22 @@ def test_archive_gives_back_exact_records(spark, scratch_dir):
     assert b"sha1:" + hashlib.sha1(big.encode()).hexdigest().encode() in head
 
 
+def test_digests_come_from_the_rebuilt_records(spark, scratch_dir, monkeypatch):
+    big = "ü" * 600
+    pages = [(1, "http://a/é", big), (3, "http://a/3", big), (4, None, "tiny"), (6, "y", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+
+    def want(end=b""):
+        kinds = {1: ("revisit", 3)}
+        texts = {i: (html or "").encode() + (b"" if i in kinds else end) for i, _, html in pages}
+        return [(i, len(t), hashlib.sha1(t).hexdigest(), *kinds.get(i, ("response", None))) for i, t in texts.items()]
+
+    assert sorted(map(tuple, queries.archived_pages(spark, scratch_dir).collect())) == want()
+    read = warc.read_records
+    monkeypatch.setattr(warc, "read_records", lambda *a: read(*a).withColumn("record", F.concat("record", F.lit(b"more"))))
+    assert sorted(map(tuple, queries.archived_pages(spark, scratch_dir).collect())) == want(b"\r\n\r\n")
+
+
 def test_main_text_on_pages_the_model_has_not_seen(spark):
     model = maintext.train(labelled_pages())
     held_out = [(guess, label) for html, labels in labelled_pages(200, seed=99)

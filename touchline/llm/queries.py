@@ -53,14 +53,16 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page, then read back each record's type and payload digest."""
+    """Archive every page, then rebuild each record and digest the payload that it stands for."""
     folder = new_folder(spark, "archive")
     warc.write_archive(table(spark, root, "pages"), folder)
-    # Digests are taken once per payload, so the join moves no page bodies.
-    payloads = warc.read_payloads(spark, folder).select(
-        "sha256", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    return warc.read_headers(spark, folder).join(payloads, "sha256").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    head, whole = F.octet_length("header"), F.octet_length("record")
+    block = F.substring("record", head + 1, whole - head - 4)  # an empty line ends the record
+    # A revisit's own block is empty; its payload is the one that its response delivered.
+    payload = F.when(F.col("record_type") == "revisit", F.col("payload")).otherwise(block)
+    return warc.read_records(spark, folder).select(
+        "page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload).alias("payload_digest"),
+        "record_type", "refers_to")
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
