@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import lexicon, maintext, packing, phrases, quality, secrets, simhash, tokenfiles, urls, warc
+from touchline.llm import (lexicon, maintext, packing, phrases, quality, secrets, sharding, simhash, tokenfiles, urls,
+                           warc)
 from touchline.llm.common import new_folder, table
 from touchline.llm.tokens import tokenizer_path
 
@@ -92,3 +93,13 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return maintext.extract(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document in a shuffle over eight shards of even row counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.shuffle_into_shards(docs, 8, order=("doc_id", "text_crc32", "size"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
