@@ -1,6 +1,8 @@
 """Quality rules, secrets and near-duplicates against plain Python versions."""
 
+import random
 import re
+import time
 from collections import Counter
 
 from hypothesis import given, settings
@@ -86,6 +88,52 @@ def test_redaction_blots_out_keys_in_settings_and_addresses(spark):
         (1, "ID=[redacted]\nKEY=[redacted]\n"), (2, "see https://example.com/?[redacted]&key=[redacted]&x=1 end")]
 
 
+def plain_spans(text, scope=200):
+    """All spans by comparing each weak candidate with every other part."""
+    found = {kind: [(m.start(), 3 if kind in secrets.WEAK else list(secrets.STRONG).index(kind), m.end(), kind, m)
+                    for m in re.finditer(pattern, text)] for kind, pattern in (secrets.STRONG | secrets.WEAK).items()}
+    found["assign"] = [s for s in found["assign"] if len(s[4][2]) >= 6]
+    found["key"] = [s for s in found["key"] if "://" not in s[4][0]]
+
+    def near(s, others, reach=0):
+        return any(o[0] < s[2] + reach and s[0] < o[2] + reach for o in others)
+
+    strong = [s for kind in secrets.STRONG for s in found[kind]]
+    found["key"] = [s for s in found["key"] if not near(s, found["identifier"])]
+    weak = {kind: [s for s in found[kind] if not near(s, strong)] for kind in secrets.WEAK}
+    names, values = found["access"] + weak["identifier"], found["assign"] + found["hex"] + weak["key"]
+    linked = [s for s in weak["key"] if near(s, names, scope)] + [s for s in weak["identifier"] if near(s, values, scope)]
+    linked += [s for s in weak["endpoint"] if near(s, names, scope) and near(s, values, scope)]
+    return sorted(s[:4] for s in strong), sorted(s[:4] for s in strong + linked)
+
+
+def test_spans_and_redaction_equal_a_plain_search(spark):
+    draw = random.Random(4)
+    parts = ["é𝒳 plain ", "words " * 30, "token=abc ", "Secret: 'hunter22x' ", "AKIA" + "B2" * 9 + " ", "0f" * 13 + "\n", f"{KEY} ", "login=eve ",
+             "https://x.example.com/a?b=1 ", "api_key=" + "ab12" * 9 + " ", "https://y.example.com/?user=bob&key=" + KEY + " "]
+    texts = ["".join(draw.choices(parts, k=draw.choice([3, 12, 60, 700]))) for _ in range(40)] + ["", "0f" * 20 + " " + "ab" * 700]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(len(texts), None)], "doc_id int, text string")
+    got = {r.doc_id: ([tuple(s) for s in r.strong], [tuple(s) for s in r.spans]) for r in secrets.find_secrets(docs).collect()}
+    assert got == {i: plain_spans(t) for i, t in enumerate([*texts, ""])}
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    for i, text in enumerate(texts):
+        out, at = "", 0
+        for start, _, end, kind in got[i][1]:
+            if kind != "endpoint":
+                out += text[at:start] + secrets.REDACTED if start >= at else ""
+                at = max(at, end)
+        assert clean[i] == out + text[at:]
+    assert clean[len(texts)] is None
+
+
+def test_a_long_list_of_checksums_is_read_in_seconds(spark):
+    sums = " ".join(f"{i:040x}" for i in range(50_000))
+    docs = spark.createDataFrame([(1, sums)], "doc_id int, text string")
+    began = time.monotonic()
+    assert secrets.redact_secrets(docs).first().text == " ".join([secrets.REDACTED] * 50_000)
+    assert time.monotonic() - began < 60
+
+
 def plain_groups(marks, max_bits=3):
     group = {m: m for m in marks}
     for _ in marks:

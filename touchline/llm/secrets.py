@@ -11,11 +11,13 @@ join runs inside the row, over its arrays of spans, and nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.arrays import let, running_max, running_sum, text_between
+
 SCOPE = 200
 REDACTED = "[redacted]"
 
@@ -36,26 +38,50 @@ WEAK = {
            r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
 }
 
-_SPAN = "struct<start:int,rank:int,end:int,kind:string>"
-# Matches alternate with the pieces that split() leaves, so adding up both
-# lengths gives each match's place in code points.
-_PLACED = """CASE WHEN size({found}) = 0 THEN cast(array() AS array<{span}>) ELSE aggregate(
-    transform({found}, (x, i) -> named_struct('gap', length(get({between}, i)), 'chars', length(x), 'text', x)),
-    named_struct('at', 0, 'spans', cast(array() AS array<{span}>)),
-    (a, x) -> named_struct('at', a.at + x.gap + x.chars, 'spans',
-        CASE WHEN {holds} THEN array_append(a.spans, named_struct('start', a.at + x.gap, 'rank', {rank},
-            'end', a.at + x.gap + x.chars, 'kind', {kind})) ELSE a.spans END),
-    a -> a.spans) END"""
+_SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
+NOWHERE = -(1 << 30)
+# Redaction reads the text in pieces of so many characters, as finding a place means counting from the start.
+PIECE = 1024
+
 
+def _placed(kind: str, pattern: str, rank: int, holds: Callable[[Column], Column] | None = None) -> Column:
+    """Spans of all matches of ``pattern`` whose text ``holds``.
+
+    Matches alternate with the pieces that split() leaves, so adding up both
+    lengths gives each match's end in code points.
+    """
+    found = F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))
 
-def _placed(name: str, rank: str, kind: str, holds: str = "true") -> Column:
-    return F.expr(_PLACED.format(found=f"_{name}", between=f"_{name}_gaps", span=_SPAN, rank=rank, kind=kind,
-                                 holds=holds))
+    def spans(texts: Column) -> Column:
+        steps = F.zip_with(texts, F.slice(F.split("_text", pattern), F.lit(1), F.size(texts)),
+                           lambda text, gap: F.length(text) + F.length(gap))
+        placed = F.zip_with(texts, running_sum(steps), lambda text, end: F.struct(
+            (end - F.length(text)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), text.alias("kind")))
+        kept = F.filter(placed, lambda s: holds(s["kind"])) if holds else placed
+        return F.transform(kept, lambda s: s.withField("kind", F.lit(kind)))
 
+    return let(found, lambda texts: F.when(F.size(texts) > 0, spans(texts)).otherwise(F.array().cast(_SPAN))).cast(_SPAN)
 
-def _meets(spans: str, reach: int = 0) -> str:
-    """SQL: a span of the array ``spans`` lies within ``reach`` characters of ``w``."""
-    return f"exists({spans}, s -> s.start < w.end + {reach} AND w.start < s.end + {reach})"
+
+def _near(some: str, others: str, reach: int = 0, near: bool = True) -> Column:
+    """The spans of ``some`` that lie within ``reach`` characters of a span of ``others``, or all but those.
+
+    Both are put in one order, in which each of ``some`` comes after all
+    ``others`` that begin early enough; it is near if one of those also ends
+    late enough, so the furthest end so far decides.
+    """
+    nothing = F.lit(None).cast(_SPAN[6:-1])
+    events = F.sort_array(F.concat(
+        F.transform(some, lambda s: F.struct((s["end"] + reach).alias("at"), F.lit(0).alias("turn"), F.lit(NOWHERE).alias("end"), s.alias("span"))),
+        F.transform(others, lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("turn"), s["end"].alias("end"), nothing.alias("span")))))
+
+    def chosen(e: Column) -> Column:
+        furthest = running_max(F.transform(e, lambda x: x["end"]), NOWHERE)
+        return F.filter(F.zip_with(e, furthest, lambda x, end: F.when(
+            (end > x["span"]["start"] - reach) == near, x["span"])), lambda s: s.isNotNull())
+
+    alone = F.array().cast(_SPAN) if near else F.col(some)
+    return F.when((F.size(some) == 0) | (F.size(others) == 0), alone).otherwise(let(events, chosen))
 
 
 def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), scope: int = SCOPE) -> DataFrame:
@@ -64,34 +90,26 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), scope: int
     ``strong`` and ``spans`` (strong and linked weak ones) are arrays of
     ``(start, rank, end, kind)`` sorted by start and kind; places count code
     points from 0 and ends are exclusive.  Null text counts as empty and has
-    no spans; rows that repeat get equal spans.
+    no spans; rows that repeat get equal spans.  The time for a text follows
+    its length, however many secrets it holds.
     """
     rows = docs.select(F.struct(*[docs[c] for c in keep]).alias("_row"),
                        F.coalesce(docs["text"], F.lit("")).alias("_text"))
-    patterns = STRONG | WEAK
-    rows = rows.withColumns({f"_{k}": F.regexp_extract_all("_text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
-    rows = rows.withColumns({f"_{k}_gaps": F.when(F.size(f"_{k}") > 0, F.split("_text", p))
-                             for k, p in patterns.items()})
-    value_length = f"length(regexp_extract(x.text, r'{ASSIGNMENT.replace(chr(39), chr(92) + 'x27')}', 2))"
     rows = rows.select(
         "_row",
-        _placed("assign", "0", "'assign'", f"{value_length} >= 6").alias("_assign"),
-        _placed("access", "1", "'access'").alias("_access"), _placed("hex", "2", "'hex'").alias("_hex"),
-        _placed("endpoint", "3", "'endpoint'").alias("_endpoint"),
-        _placed("identifier", "3", "'identifier'").alias("_identifier"),
-        _placed("key", "3", "'key'", "NOT x.text LIKE '%://%'").alias("_key"))
+        _placed("assign", ASSIGNMENT, 0, lambda x: F.length(F.regexp_extract(x, ASSIGNMENT, 2)) >= 6).alias("_assign"),
+        _placed("access", STRONG["access"], 1).alias("_access"), _placed("hex", STRONG["hex"], 2).alias("_hex"),
+        _placed("endpoint", WEAK["endpoint"], 3).alias("_endpoint"),
+        _placed("identifier", WEAK["identifier"], 3).alias("_identifier"),
+        _placed("key", WEAK["key"], 3, lambda x: ~x.contains("://")).alias("_key"))
     rows = rows.withColumn("strong", F.sort_array(F.concat("_assign", "_access", "_hex")))
     # What is assigned to an identifier is a name, not a key.
-    rows = rows.withColumn("_weak", F.expr(
-        f"concat(_endpoint, _identifier, filter(_key, w -> NOT {_meets('_identifier')}))"))
-    rows = rows.withColumn("_loose", F.expr(f"filter(_weak, w -> NOT {_meets('strong')})"))
-    rows = rows.withColumns({
-        "_names": F.expr("concat(_access, filter(_loose, w -> w.kind = 'identifier'))"),
-        "_values": F.expr("concat(_assign, _hex, filter(_loose, w -> w.kind = 'key'))")})
-    by_name, by_value = _meets("_names", scope), _meets("_values", scope)
-    linked = F.expr(f"filter(_loose, w -> CASE w.kind WHEN 'key' THEN {by_name} WHEN 'identifier' THEN {by_value} "
-                    f"ELSE {by_name} AND {by_value} END)")
-    return rows.select("_row.*", "strong", F.sort_array(F.concat("strong", linked)).alias("spans"))
+    rows = rows.withColumn("_key", _near("_key", "_identifier", near=False))
+    rows = rows.withColumns({k: _near(k, "strong", near=False) for k in ("_endpoint", "_identifier", "_key")})
+    rows = rows.withColumns({"_names": F.concat("_access", "_identifier"), "_values": F.concat("_assign", "_hex", "_key")})
+    rows = rows.withColumn("_endpoint", _near("_endpoint", "_names", scope))
+    linked = [_near("_key", "_names", scope), _near("_identifier", "_values", scope), _near("_endpoint", "_values", scope)]
+    return rows.select("_row.*", "strong", F.sort_array(F.concat("strong", *linked)).alias("spans"))
 
 
 def listed(spans: str) -> Column:
@@ -99,6 +117,23 @@ def listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _blotted(text: Column, hidden: Column) -> Column:
+    """``text`` with one mark for each span, or group of overlapping ones, of the sorted array ``hidden``."""
+    def joined(pieces: Column, spans: Column, ends: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            shown_from = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.when(span["start"] < shown_from, "").otherwise(F.concat(
+                text_between(pieces, shown_from, span["start"], PIECE), F.lit(REDACTED)))
+
+        last = F.element_at(ends, -1)
+        whole = (F.size(pieces) - 1) * PIECE + F.length(F.element_at(pieces, -1))
+        return F.concat(F.array_join(F.transform(spans, part), ""), text_between(pieces, last, whole, PIECE))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return let(pieces, lambda p: let(hidden, lambda spans: let(
+        running_max(F.transform(spans, lambda s: s["end"]), 0), lambda ends: joined(p, spans, ends))))
+
+
 def redact_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``docs`` with a mark in place of every secret; addresses stay readable.
 
@@ -107,11 +142,8 @@ def redact_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_document"), "text")
     rows = find_secrets(whole, ("_document", "text"), scope)
-    clean = F.expr(f"""CASE WHEN size(spans) = 0 THEN text ELSE aggregate(
-        filter(spans, s -> s.kind <> 'endpoint'), named_struct('at', 0, 'out', ''),
-        (a, s) -> named_struct('at', greatest(a.at, s.end), 'out', CASE WHEN s.start < a.at THEN a.out
-            ELSE concat(a.out, substring(text, a.at + 1, s.start - a.at), '{REDACTED}') END),
-        a -> concat(a.out, substring(text, a.at + 1))) END""")
-    rows = rows.select("_document", clean.alias("_clean"))
+    rows = rows.withColumn("_hidden", F.filter("spans", lambda s: s["kind"] != "endpoint"))
+    rows = rows.select("_document", F.when(F.size("_hidden") > 0, _blotted(F.col("text"), F.col("_hidden")))
+                                     .otherwise(F.col("text")).alias("_clean"))
     new = {"text": F.col("_clean"), "n_chars": F.length("_clean").cast("long")}
     return rows.select(*[new.get(c, F.col("_document")[c]).alias(c) for c in docs.columns])
