@@ -1,6 +1,8 @@
 """Archive, main text, URL filter and phrase fingerprints."""
 
 import hashlib
+import itertools
+import time
 
 from pyspark.sql import functions as F
 
@@ -50,6 +52,34 @@ def test_main_text_on_pages_the_model_has_not_seen(spark):
         (1, "A & B\n\nOne two.\n\nThree."), (2, ""), (2, "")]
 
 
+def test_names_of_the_whole_page_change_nothing():
+    part = "<div class='ad'>Buy</div><article><p>One two three.</p></article>"
+    plain = read_blocks(f"<html><body>{part}")
+    for name in ("single comments-open", "footer-dark", "with-ads", "ad-free"):
+        assert read_blocks(f"<html class='{name}'><body id='x' class='{name}'>{part}") == plain
+
+
+def test_unclosed_elements_are_read_in_seconds():
+    began = time.monotonic()
+    blocks = read_blocks("<div class='a'>x<p>y" * 100_000)
+    assert len(blocks) == 200_000 and blocks[-2].around == blocks[2].around
+    assert time.monotonic() - began < 30
+
+
+def labelling_score(blocks, model, labels):
+    weights = sum(model.weights.get(f, 0.0) for b, main in zip(blocks, labels) if main for f in (*b.around, *maintext.shape(b)))
+    return weights + model.begin[labels[0]] + sum(model.moves[a][b] for a, b in zip(labels, labels[1:]))
+
+
+def test_decoding_finds_the_best_of_all_labellings():
+    model = maintext.train(labelled_pages())
+    for html, _ in labelled_pages(60, seed=3):
+        blocks = read_blocks(html)[:8]
+        found = maintext.label(blocks, model)
+        scores = {ys: labelling_score(blocks, model, ys) for ys in itertools.product((False, True), repeat=len(blocks))}
+        assert scores[tuple(map(bool, found))] >= max(scores.values()) - 1e-6
+
+
 def test_url_rules_and_models(spark):
     made_up = [f"http://{w}{i}.com/en/{i}" for i in range(40) for w in ("garden", "bread")]
     made_up += [f"http://{w}{i}.net/fr/{i}" for i in range(40) for w in ("casino", "pills")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -23,23 +24,43 @@ class Block(NamedTuple):
     linked: int  # characters within links
 
 
+class _Open(NamedTuple):
+    """An open element with what its own blocks have around them."""
+
+    tag: str
+    found: frozenset[str]
+    own: str
+    roles: tuple[str, ...]
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []  # tag, and words of its class and id
+        self.open: list[_Open] = []
+        self.count: Counter[str] = Counter()  # of open elements by tag
         self.known: dict[tuple, tuple[str, ...]] = {}
-        self.hidden = self.links = self.linked = 0
+        self.hidden = self.linked = 0
         self.parts: list[str] = []
 
     def _around(self) -> tuple[str, ...]:
-        key = tuple(x for x in self.open if x[1] or x[0] in BLOCK_TAGS)
+        key = self.open[-1][1:] if self.open else (frozenset(), "", ())
         if key not in self.known:
-            roles = [tag for tag, _ in key if tag in ROLE_TAGS and tag != "section"]
-            found = {f"in {tag}" for tag, _ in key} | {f"named {word}" for _, words in key for word in words}
-            self.known[key] = (*sorted(found), f"own {key[-1][0] if key else ''}", "roles " + ">".join(roles[-2:]))
+            found, own, roles = key
+            self.known[key] = (*sorted(found), f"own {own}", "roles " + ">".join(roles))
         return self.known[key]
 
+    def _push(self, tag: str, names: list[str]) -> None:
+        found, own, roles = self.open[-1][1:] if self.open else (frozenset(), "", ())
+        if names or tag in BLOCK_TAGS:
+            new = {f"in {tag}", *(f"named {name}" for name in names)} - found
+            found, own = found | new if new else found, tag
+            if tag in ROLE_TAGS and tag != "section":
+                roles = (*roles, tag)[-2:]
+        self.open.append(_Open(tag, found, own, roles))
+        self.count[tag] += 1
+        self.hidden += tag in HIDDEN_TAGS
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -49,40 +70,39 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-            if any(t == "p" for t, _ in self.open):  # no block fits into a paragraph, so it has ended
+            if self.count["p"]:  # no block fits into a paragraph, so it has ended
                 self._close("p")
-            if tag == "li" and self.open and self.open[-1][0] == "li":
+            if tag == "li" and self.open and self.open[-1].tag == "li":
                 self._close("li")
         if tag == "body":
             while self.hidden:
-                self._close(next(t for t, _ in reversed(self.open) if t in HIDDEN_TAGS))
+                self._close(next(x.tag for x in reversed(self.open) if x.tag in HIDDEN_TAGS))
         if tag in VOID_TAGS:
             if tag == "br":
                 self.parts.append(" ")
             return
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        self.open.append((tag, tuple(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))))
-        self.hidden += tag in HIDDEN_TAGS
-        self.links += tag == "a"
+        # A page's own names, such as "comments-open", say nothing about the parts of it.
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v and tag not in ("html", "body"))
+        self._push(tag, re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
     def _close(self, tag: str) -> None:
         while self.open:
-            last, _ = self.open.pop()
+            last = self.open.pop().tag
+            self.count[last] -= 1
             self.hidden -= last in HIDDEN_TAGS
-            self.links -= last == "a"
             if last == tag:
                 return
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        if any(t == tag for t, _ in self.open):
+        if self.count[tag]:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
-            if self.links:
+            if self.count["a"]:
                 self.linked += len(data)
 
 

@@ -50,6 +50,10 @@ AFTER = (
 )
 
 
+# Names that sites give to whole pages.
+BODIES = ("<body>", "<body>", "<body class='single comments-open'>", "<body class='with-ads footer-dark'>", "<body id='sidebar-page'>")
+
+
 def _words(rng: random.Random, low: int, high: int, sentence: bool) -> str:
     words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(rng.randint(low, high))]
     return " ".join(words).capitalize() + "." * sentence
@@ -76,5 +80,5 @@ def labelled_pages(count: int = 250, seed: int = 7) -> list[tuple[str, list[bool
         body = rng.choice(ARTICLES).format("".join(x for x, _ in inside)), [y for _, ys in inside for y in ys]
         parts = [*map(other, rng.sample(BEFORE, rng.randint(0, 3))), *map(other, rng.sample(ANYWHERE, rng.randint(0, 2))), body,
                  *map(other, rng.sample(ANYWHERE, rng.randint(0, 1))), *map(other, rng.sample(AFTER, rng.randint(0, 3)))]
-        pages.append((f"<html><body>{''.join(x for x, _ in parts)}</body></html>", [y for _, ys in parts for y in ys]))
+        pages.append((f"<html>{BODIES[len(pages) % len(BODIES)]}{''.join(x for x, _ in parts)}</body></html>", [y for _, ys in parts for y in ys]))
     return pages
