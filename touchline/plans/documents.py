@@ -52,10 +52,13 @@ def fetches(landed: DataFrame) -> DataFrame:
 
 
 def find_rejects(landed: DataFrame) -> DataFrame:
-    return (fetches(landed)
-            .select("fetch_seq", "kind", "url",
-                    reject_reason(F.col("kind"), F.col("body")).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    """(fetch_seq, kind, url, reason) of each unreadable fetch.
+
+    The reason is found where a page is read, so its body never moves.
+    """
+    return fetches(landed.select("fetch_seq", "kind", "url",
+                                 reject_reason(F.col("kind"), F.col("body")).alias("reason"))
+                         .where(F.col("reason").isNotNull()))
 
 
 def index_newest(landed: DataFrame) -> DataFrame:
