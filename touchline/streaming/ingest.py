@@ -85,12 +85,6 @@ def _records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
                  .drop("batch_id"))
 
 
-def profile_sequences(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(player_id, fetch_seq) of the profile page in force for each player."""
-    return (_records(spark, out_dir, "profile").where("player_id IS NOT NULL")
-            .groupBy("player_id").agg(F.min("fetch_seq").alias("fetch_seq")))
-
-
 def publish_ingested(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """Write the three player tables from all stored records, replacing them."""
     built = {
