@@ -1,10 +1,10 @@
-"""Stream queries over the given tables.
+"""Stored tables replayed as streams.
 
 The streaming jobs read a landing folder of many files, as documents or
-snapshots arrive.  The given tables are single Parquet files, so each query
-first lays its table out as a landing folder of several files, ordered by
-fetch sequence, in a fresh folder under the session's checkpoint folder,
-and then runs the library job on it.
+snapshots arrive.  These functions lay a stored table out as such a folder,
+ordered by fetch sequence, under the session's checkpoint folder, and run the
+stream over it: to rebuild the tables from an archive, or to check that the
+stream and the one-shot jobs agree.
 """
 
 from __future__ import annotations
@@ -32,20 +32,20 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return work_path(spark, "stream-runs", f"{name}-{uuid.uuid4().hex}")
 
 
-def ingest_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
     run = _run_dir(spark, "ingest")
-    landing = lay_out(Tables(spark, sf_dir).landed, f"{run}/landing", "fetch_seq")
+    landing = lay_out(Tables(spark, root).landed, f"{run}/landing", "fetch_seq")
     return run_incremental_ingest(spark, landing, f"{run}/out", files_per_batch=FILES_PER_BATCH)
 
 
-def refresh_daily_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_daily_scores(spark: SparkSession, root: str) -> DataFrame:
     run = _run_dir(spark, "live")
-    landed = Tables(spark, sf_dir).landed.where("kind = 'live'")
+    landed = Tables(spark, root).landed.where("kind = 'live'")
     landing = lay_out(landed, f"{run}/landing", "fetch_seq")
     return run_refresh(spark, landing, f"{run}/out", files_per_batch=FILES_PER_BATCH)
 
 
-def score_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_change_feed(spark: SparkSession, root: str) -> DataFrame:
     run = _run_dir(spark, "feed")
-    landing = lay_out(Tables(spark, sf_dir).matches, f"{run}/landing", "fetch_seq")
+    landing = lay_out(Tables(spark, root).matches, f"{run}/landing", "fetch_seq")
     return run_feed(spark, landing, f"{run}/out", files_per_batch=FILES_PER_BATCH)
