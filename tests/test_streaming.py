@@ -33,7 +33,7 @@ def test_resumed_ingest_equals_one_shot(spark, scratch_dir):
     stream_ingest.start_ingest(spark, landing, out).awaitTermination()
     land(landed.where(F.col("fetch_seq") <= cut), landing, 3)
     stream_ingest.start_ingest(spark, landing, out).awaitTermination()
-    tables = stream_ingest.publish_ingested(spark, out)
+    tables = stream_ingest.ingested_tables(spark, out)
     assert comparable(tables["profiles"]) == comparable(ingest.extract_profiles(landed))
     assert comparable(tables["market_value_history"]) == comparable(
         ingest.extract_valuations(landed))
@@ -46,9 +46,9 @@ def test_resumed_ingest_equals_one_shot(spark, scratch_dir):
 def test_replayed_ingest_batch_changes_nothing(spark, scratch_dir):
     landed = Tables(spark, data_root("odd")).landed
     stream_ingest.ingest_batch(landed, 0, scratch_dir)
-    first = comparable(stream_ingest.publish_ingested(spark, scratch_dir)["market_value_history"])
+    first = comparable(stream_ingest.ingested_tables(spark, scratch_dir)["market_value_history"])
     stream_ingest.ingest_batch(landed, 0, scratch_dir)
-    again = comparable(stream_ingest.publish_ingested(spark, scratch_dir)["market_value_history"])
+    again = comparable(stream_ingest.ingested_tables(spark, scratch_dir)["market_value_history"])
     assert first == again and len(first) > 0
 
 

@@ -1,19 +1,16 @@
 """Incremental ingest of stored documents with Structured Streaming.
 
 Documents land as Parquet files in a landing folder.  A file stream reads
-them in micro-batches; each batch (``foreachBatch``) stores the extracted
-*records* of its documents (one per readable document, see
-``touchline.plans.ingest``), its rejected documents and, after those are
-committed, its ledger lines.  Every write replaces the batch's own
-partition (``batch_id=N``), so a batch replayed after a crash rewrites the
-same files and never duplicates rows.
-
-The player tables are then published from all stored records with the
-same per-player choice as the one-shot ingest (first readable fetch).  The
-records are small (extracted values, never page bodies), so publishing
-reads far less than re-reading the documents, and a document that arrives
-late, or a lower fetch arriving after a higher one, is handled like any
-other: the choice is made over all records.
+them in micro-batches; each batch (``foreachBatch``) brings the stored player
+tables up to date (see ``touchline.plans.nights``) and then records its
+rejected documents and, last, its ledger lines.  Only the buckets of players
+whose pages a batch brings are read and written, so a batch costs what it
+holds and not what is stored.
+
+The first fetched readable page of a player counts, as in the one-shot ingest.
+A page that arrives late but was fetched earlier takes the place of the stored
+one, and one that comes again changes nothing, so stops, replays and any order
+of arrival give the same tables.
 """
 
 from __future__ import annotations
@@ -24,13 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.plans.documents import find_rejects, player_id_in_url, reject_reason
-from touchline.plans.ingest import (market_records, profile_records, profiles_from,
-                                    season_lines_from, stats_records, valuations_from)
+from touchline.plans.documents import DOCUMENT_KINDS, find_rejects, player_id_in_url, reject_reason
+from touchline.plans.nights import merge_documents, open_store
 from touchline.session import work_path
-from touchline.sources.tables import LANDED
-
-RECORDS = {"profile": profile_records, "market": market_records, "stats": stats_records}
+from touchline.sources.store import PlayerStore
+from touchline.sources.tables import LANDED, PROFILE_COLUMNS
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -43,7 +38,7 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def ledger_lines(docs: DataFrame) -> DataFrame:
     """(kind, run_date, key) of each readable profile, market or stats
     document: the url for profiles, the player id for the other two."""
-    readable = docs.where(F.col("kind").isin(*RECORDS)
+    readable = docs.where(F.col("kind").isin(*DOCUMENT_KINDS)
                           & reject_reason(F.col("kind"), F.col("body")).isNull())
     key = F.when(F.col("kind") == "profile", F.col("url")).otherwise(
         player_id_in_url(F.col("url")).cast("string"))
@@ -51,12 +46,10 @@ def ledger_lines(docs: DataFrame) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Store one micro-batch: records per kind and rejects, then the ledger."""
+    """Store one micro-batch: player tables and rejects, then the ledger."""
     batch = batch.persist()
     try:
-        for kind, records in RECORDS.items():
-            _write_batch_partition(records(batch), os.path.join(out_dir, "records", kind),
-                                   batch_id)
+        merge_documents(player_store(batch.sparkSession, out_dir), batch, {}, first_counts=True)
         _write_batch_partition(find_rejects(batch), os.path.join(out_dir, "rejects"), batch_id)
         _write_batch_partition(ledger_lines(batch), os.path.join(out_dir, "ledger"), batch_id)
     finally:
@@ -78,32 +71,22 @@ def start_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
     return writer.start()
 
 
-def _records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """All stored records of one kind (an empty table before the first one)."""
-    schema = RECORDS[kind](spark.createDataFrame([], LANDED)).schema.add("batch_id", "integer")
-    return (spark.read.schema(schema).parquet(os.path.join(out_dir, "records", kind))
-                 .drop("batch_id"))
+def player_store(spark: SparkSession, out_dir: str) -> PlayerStore:
+    return open_store(spark, os.path.join(out_dir, "players"))
 
 
-def publish_ingested(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """Write the three player tables from all stored records, replacing them."""
-    built = {
-        "profiles": profiles_from(_records(spark, out_dir, "profile")),
-        "market_value_history": valuations_from(_records(spark, out_dir, "market")),
-        "players_stats": season_lines_from(_records(spark, out_dir, "stats")),
-    }
-    out = {}
-    for name, df in built.items():
-        path = os.path.join(out_dir, "tables", name)
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+def ingested_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The three player tables as of the last finished batch."""
+    store = player_store(spark, out_dir)
+    return {"profiles": store.read("profiles").select(*PROFILE_COLUMNS),
+            "market_value_history": store.read("market_value_history"),
+            "players_stats": store.read("players_stats")}
 
 
 def run_incremental_ingest(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
                            checkpoint_dir: str | None = None,
                            files_per_batch: int = 1) -> DataFrame:
-    """Ingest everything now in ``landing_dir`` and publish; returns profiles."""
+    """Ingest everything now in ``landing_dir``; returns the profiles."""
     out_dir = out_dir or work_path(spark, "ingest")
     start_ingest(spark, landing_dir, out_dir, checkpoint_dir, files_per_batch).awaitTermination()
-    return publish_ingested(spark, out_dir)["profiles"]
+    return ingested_tables(spark, out_dir)["profiles"]

@@ -54,6 +54,16 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _stored_dates(path: str, schema: str, touched: DataFrame) -> DataFrame:
+    """The partitions of a date-partitioned table that a batch touches, and no others.
+
+    The dates are gathered first, one a day at most, so that they prune the
+    listing of files; a join would read the whole table.
+    """
+    days = [r.match_date for r in touched.select("match_date").distinct().collect()]
+    return _stored(touched.sparkSession, path, schema).where(F.col("match_date").isin(days))
+
+
 # -- newest snapshot per date and its report ----------------------------------
 
 def snapshot_rows(snapshots: DataFrame) -> DataFrame:
@@ -80,7 +90,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str,
     snaps = live_snapshots(batch).where(F.col("match_date").isNotNull()).persist()
     try:
         newest = snaps.groupBy("match_date").agg(F.max("fetch_seq").alias("fetch_seq"))
-        stored = (_stored(spark, live_path, LIVE_SCHEMA).groupBy("match_date")
+        stored = (_stored_dates(live_path, LIVE_SCHEMA, newest).groupBy("match_date")
                   .agg(F.max("fetch_seq").alias("stored_seq")))
         # Dates whose batch snapshot is at least as new as the stored one; an
         # equal one is rewritten, so a replayed batch finishes an interrupted write.
@@ -149,14 +159,12 @@ def changes_of(observations: DataFrame) -> DataFrame:
 def feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Merge one batch of match rows into the stored observations of its
     dates and rewrite those dates' change feed."""
-    spark = batch.sparkSession
     obs_path = os.path.join(out_dir, "observations")
     fresh = batch.select(*MATCH_KEY, "fetch_seq", "competition_pos", "match_pos", "score")
-    dates = fresh.select("match_date").distinct()
-    earlier = _stored(spark, obs_path, OBSERVATION_SCHEMA).join(dates, "match_date", "left_semi")
+    earlier = _stored_dates(obs_path, OBSERVATION_SCHEMA, fresh)
     merged = keep_first(fresh.unionByName(earlier.select(*fresh.columns)),
                         [*MATCH_KEY, "fetch_seq"], ["competition_pos", "match_pos"])
-    work_path(spark)
+    work_path(batch.sparkSession)
     merged = merged.checkpoint(eager=True)
     _replace_dates(merged, obs_path)
     _replace_dates(changes_of(merged), os.path.join(out_dir, "feed"))
