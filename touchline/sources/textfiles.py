@@ -26,7 +26,11 @@ def write_named_texts(texts: DataFrame, folder: str) -> None:
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     for status in system.globStatus(path(f"{staging}/file_name=*/part-*")) or []:
         name = status.getPath().getParent().getName().removeprefix("file_name=")
-        context.rename(status.getPath(), system.makeQualified(path(f"{folder.rstrip('/')}/{name}")), overwrite)
+        target = system.makeQualified(path(f"{folder.rstrip('/')}/{name}"))
+        if system.exists(target):  # only this slower call replaces a file on every file system
+            context.rename(status.getPath(), target, overwrite)
+        else:
+            system.rename(status.getPath(), target)
     system.delete(path(staging), True)
 
 
