@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.keep import first_profiles
@@ -91,8 +91,8 @@ def check_peaks(history: DataFrame) -> DataFrame:
                          .otherwise("below")))
 
 
-def latest_values(history: DataFrame) -> DataFrame:
-    """Each player's most recent valuation with an amount and a date.
+def latest_values(history: DataFrame, *within: str) -> DataFrame:
+    """Each player's most recent valuation with an amount and a date, for each value of ``within``.
 
     Among valuations on the latest date the largest amount wins, then the
     club first in ascending order (missing clubs last).
@@ -104,8 +104,8 @@ def latest_values(history: DataFrame) -> DataFrame:
     # largest amount, then club ascending with nulls last.
     rank = F.struct(-F.unix_date("valuation_date"), -F.col("market_value_amount"),
                     F.col("valuation_club").isNull(), F.col("valuation_club"))
-    return (valued.groupBy("player_id").agg(F.min_by(row, rank).alias("_v"))
-                  .select("player_id", "_v.valuation_date", "_v.market_value_amount",
+    return (valued.groupBy("player_id", *within).agg(F.min_by(row, rank).alias("_v"))
+                  .select("player_id", *within, "_v.valuation_date", "_v.market_value_amount",
                           "_v.valuation_club"))
 
 
@@ -122,6 +122,24 @@ def squad_values(profiles: DataFrame, history: DataFrame) -> DataFrame:
             .orderBy(F.col("squad_value").desc(), F.col("club").asc()))
 
 
+def monthly_club_values(history: DataFrame, hold: int = 12) -> DataFrame:
+    """Players and summed values of every club, month by month.
+
+    A month's last valuation of a player counts from that month until the
+    player's next one, for ``hold`` months at most and not beyond the last
+    month with any valuation.  One without a club ends the earlier one.
+    """
+    latest = latest_values(history.withColumn("month", F.trunc("valuation_date", "month")), "month")
+    last = latest.agg(F.max("month")).first()[0]
+    following = F.lead("month").over(Window.partitionBy("player_id").orderBy("month"))
+    held = latest.withColumn("until", F.least(F.add_months(following, -1), F.add_months("month", hold - 1), F.lit(last)))
+    return (held.where("valuation_club IS NOT NULL")
+                .select(F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                        F.col("valuation_club").alias("club"), "market_value_amount")
+                .groupBy("month", "club")
+                .agg(F.count(F.lit(1)).alias("players"), F.sum("market_value_amount").alias("club_value")))
+
+
 def values_by_age(history: DataFrame) -> DataFrame:
     """Count, mean and range of market values per age at valuation."""
     rows = (history.where(F.col("valuation_age").isNotNull()
@@ -264,3 +282,7 @@ def biggest_value_rises(spark: SparkSession, root: str) -> DataFrame:
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return data_gaps(t.profiles, t.market_value_history, t.players_stats)
+
+
+def club_value_history(spark: SparkSession, root: str, hold: int = 12) -> DataFrame:
+    return monthly_club_values(Tables(spark, root).market_value_history, hold)
