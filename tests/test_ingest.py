@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_root, duck_query, reference_sql
 from touchline.functions.urls import resolve_url
-from touchline.functions.markup import decode_page, unescape
+from touchline.functions.markup import decode_page, inner_first, unescape
 from touchline.plans import crawl, ingest
 from touchline.sources.tables import Tables
 
@@ -366,3 +366,9 @@ def test_ingest_replaces_its_tables_and_keeps_rejects(spark, scratch_dir):
         rejects = spark.read.parquet(f"{scratch_dir}/rejects.parquet").orderBy("fetch_seq").collect()
         assert [(r["url"], r["fetch_seq"], r["reason"], r["kind"]) for r in rejects] == [
             ("https://s.test/graph/8", 2, "unparsable", "market"), ("https://s.test/spieler/7", 3, "no_body", "profile")]
+
+
+def test_first_element_is_that_of_all(spark):
+    row = spark.sql("SELECT '<td class=\"a\">1</td>\n<td>2</td><td class=\"a\">3</td>\n' AS h").select(
+        *[inner_first(F.col("h"), "td", c) for c in (None, "a", "b")]).first()
+    assert tuple(row) == ("1", "1", None)
