@@ -372,3 +372,9 @@ def test_first_element_is_that_of_all(spark):
     row = spark.sql("SELECT '<td class=\"a\">1</td>\n<td>2</td><td class=\"a\">3</td>\n' AS h").select(
         *[inner_first(F.col("h"), "td", c) for c in (None, "a", "b")]).first()
     assert tuple(row) == ("1", "1", None)
+
+
+def test_label_items_are_selected_once_a_page(spark):
+    landed = spark.createDataFrame([], LANDED)
+    plan = ingest.profile_records(landed)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("<li") == 1

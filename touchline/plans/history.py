@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import trim_edges
 from touchline.operators.keep import first_profiles
-from touchline.plans.ingest import profile_record, readable_pages
+from touchline.plans.ingest import profile_pages, profile_record
 from touchline.plans.seasons import STAT_MEASURES
 from touchline.sources.tables import Tables
 
@@ -73,8 +73,8 @@ def features_as_of(profiles: DataFrame, history: DataFrame, stats: DataFrame) ->
 
 def profile_history(spark: SparkSession, root: str) -> DataFrame:
     """Every dated version of each player's club and contract, from all stored pages."""
-    pages = readable_pages(Tables(spark, root).landed, "profile").select(
-        "run_date", "fetch_seq", *profile_record(F.col("body"), F.col("url")))
+    pages = profile_pages(Tables(spark, root).landed).select(
+        "run_date", "fetch_seq", *profile_record(F.col("body"), F.col("items"), F.col("url")))
     return profile_versions(pages.select("player_id", "run_date", "fetch_seq", *VERSIONED)
                                  .where("player_id IS NOT NULL").dropDuplicates(["fetch_seq"]))
 
