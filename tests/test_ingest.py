@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_root, duck_query, reference_sql
 from touchline.functions.urls import resolve_url
 from touchline.functions.markup import decode_page, inner_first, unescape
+from touchline.operators.joins import spread
 from touchline.plans import crawl, ingest
 from touchline.sources.tables import Tables
 
@@ -378,3 +379,8 @@ def test_label_items_are_selected_once_a_page(spark):
     landed = spark.createDataFrame([], LANDED)
     plan = ingest.profile_records(landed)._jdf.queryExecution().analyzed().toString()
     assert plan.count("<li") == 1
+
+
+def test_input_in_few_partitions_is_spread_finely(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(10).repartition(cores)).rdd.getNumPartitions() > cores
