@@ -10,6 +10,7 @@ from support import data_root
 from touchline.plans import ingest
 from touchline.sources.tables import Tables
 from touchline.streaming import ingest as stream_ingest
+from touchline.streaming import landing
 from touchline.streaming import scores as stream_scores
 
 
@@ -118,3 +119,7 @@ def test_stored_days_are_found_under_any_spelling_of_the_path(spark, scratch_dir
     spark.sql("SELECT 1 AS n, DATE'2024-01-01' AS match_date").write.partitionBy("match_date").parquet(path)
     for spelled in (path, "file:" + path, "file://" + path):
         assert stream_scores._stored(spark, spelled, "n int, match_date date").count() == 1
+
+
+def test_every_core_gets_files_of_a_replayed_table(spark):
+    assert landing.landing_files(spark) // 2 >= spark.sparkContext.defaultParallelism

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.joins import PARTITIONS_PER_CORE
 from touchline.session import work_path
 from touchline.sources.tables import Tables
 from touchline.streaming.ingest import run_incremental_ingest
@@ -22,6 +23,11 @@ LANDING_FILES = 8
 FILES_PER_BATCH = 4
 
 
+def landing_files(spark: SparkSession) -> int:
+    """Files for a table of page bodies: enough for every core to write and read some."""
+    return max(LANDING_FILES, 2 * PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def lay_out(df: DataFrame, folder: str, key: str, files: int = LANDING_FILES) -> str:
     """Write ``df`` as ``files`` Parquet files split by ranges of ``key``."""
     df.repartitionByRange(files, key).sortWithinPartitions(key).write.parquet(folder)
@@ -34,8 +40,9 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
     run = _run_dir(spark, "ingest")
-    landing = lay_out(Tables(spark, root).landed, f"{run}/landing", "fetch_seq")
-    return run_incremental_ingest(spark, landing, f"{run}/out", files_per_batch=FILES_PER_BATCH)
+    files = landing_files(spark)
+    landing = lay_out(Tables(spark, root).landed, f"{run}/landing", "fetch_seq", files)
+    return run_incremental_ingest(spark, landing, f"{run}/out", files_per_batch=files // 2)
 
 
 def refresh_daily_scores(spark: SparkSession, root: str) -> DataFrame:
